@@ -36,7 +36,10 @@ def unique_checkouts(raw: DataFrame) -> DataFrame:
 
 
 def sales_lines(
-    raw: DataFrame, rates: DataFrame | None = None, carry: dict[str, Column] | None = None
+    raw: DataFrame,
+    rates: DataFrame | None = None,
+    carry: dict[str, Column] | None = None,
+    dedupe: bool = True,
 ) -> DataFrame:
     """One row per purchased cart item, or one event row for a checkout with an empty cart.
 
@@ -49,11 +52,14 @@ def sales_lines(
     ``carry`` adds event-level columns (name -> expression over the event
     row, which may use the cart ``item`` struct and ``line_number``) so that
     reports needing other event fields do not join back to the events.
+    ``dedupe=False`` skips the ``_id`` de-duplication for inputs that are
+    already unique (a stream de-duplicated with checkpointed state).
     """
     carry = carry or {}
     spark = raw.sparkSession
     rates = rates if rates is not None else rate_table(spark)
-    events = unique_checkouts(raw).select(
+    checkouts = unique_checkouts(raw) if dedupe else filter_checkouts(raw)
+    events = checkouts.select(
         F.col("_id").alias("event_id"),
         parsing.wrapped_or_bare_digits(F.col("order_id")).alias("order_id"),
         F.coalesce(F.col("product_id"), F.lit(-1)).cast("bigint").alias("event_product"),

@@ -35,7 +35,7 @@ def _line_measures() -> list[Column]:
     ]
 
 
-def _rollup() -> list[Column]:
+def rollup() -> list[Column]:
     return [
         F.sum("_revenue").alias("_revenue"),
         F.sum("_lines").alias("_lines"),
@@ -61,7 +61,7 @@ def country_lookup(dim_location: DataFrame) -> DataFrame:
     )
 
 
-def _with_product_name(agg: DataFrame, dim_product: DataFrame) -> DataFrame:
+def with_product_name(agg: DataFrame, dim_product: DataFrame) -> DataFrame:
     names = product_name_lookup(dim_product).withColumnRenamed("product_id", "product_key")
     return agg.join(names, "product_key", "left").withColumn(
         "product_name", F.coalesce("product_name", F.lit(UNKNOWN))
@@ -92,7 +92,7 @@ def keep_top(df: DataFrame, score: str, n: int | None) -> DataFrame:
 def revenue_by_product(lines: DataFrame, dim_product: DataFrame, n: int | None = None) -> DataFrame:
     """US dollar revenue per product name, highest first; optionally the top ``n`` (ties kept)."""
     per_key = lines.groupBy("product_key").agg(*_line_measures())
-    per_name = _with_product_name(per_key, dim_product).groupBy("product_name").agg(*_rollup())
+    per_name = with_product_name(per_key, dim_product).groupBy("product_name").agg(*rollup())
     top = keep_top(per_name, "_revenue", n)
     return top.orderBy(F.col("_revenue").desc_nulls_last(), "product_name").select(
         "product_name",
@@ -121,7 +121,7 @@ def sales_by_month(lines: DataFrame) -> DataFrame:
 def sales_by_country(lines: DataFrame, dim_location: DataFrame) -> DataFrame:
     """US dollar revenue per country of the checkout address, with each country's share."""
     per_key = lines.groupBy("location_key").agg(*_line_measures())
-    per_country = _with_country(per_key, dim_location).groupBy("country_name").agg(*_rollup())
+    per_country = _with_country(per_key, dim_location).groupBy("country_name").agg(*rollup())
     total = per_country.select(F.sum("_revenue")).scalar()
     share = F.when(total != 0, F.col("_revenue").cast("double") / total.cast("double"))
     return per_country.orderBy(F.col("_revenue").desc_nulls_last(), "country_name").select(
@@ -137,7 +137,7 @@ def monthly_sales_by_country(lines: DataFrame, dim_location: DataFrame) -> DataF
     per_key = lines.groupBy(
         month_label(F.col("order_date")).alias("year_month"), "location_key"
     ).agg(*_line_measures())
-    per_pair = _with_country(per_key, dim_location).groupBy("year_month", "country_name").agg(*_rollup())
+    per_pair = _with_country(per_key, dim_location).groupBy("year_month", "country_name").agg(*rollup())
     return per_pair.orderBy("year_month", "country_name").select(
         "year_month", "country_name",
         money(F.col("_revenue")).alias("revenue_usd"),
@@ -150,8 +150,8 @@ def top_products_by_country(
 ) -> DataFrame:
     """The ``k`` best-earning products per country (rank by unrounded revenue; ties kept)."""
     per_key = lines.groupBy("location_key", "product_key").agg(*_line_measures())
-    named = _with_product_name(_with_country(per_key, dim_location), dim_product)
-    per_pair = named.groupBy("country_name", "product_name").agg(*_rollup())
+    named = with_product_name(_with_country(per_key, dim_location), dim_product)
+    per_pair = named.groupBy("country_name", "product_name").agg(*rollup())
     w = Window.partitionBy("country_name").orderBy(F.col("_revenue").desc_nulls_last())
     ranked = per_pair.withColumn("rank", F.rank().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k).select(
@@ -187,7 +187,7 @@ def sales_by_weekday(lines: DataFrame, dim_date: DataFrame) -> DataFrame:
         F.coalesce("is_weekday_or_weekend", F.lit(UNKNOWN)).alias("is_weekday_or_weekend"),
         "_revenue", "_lines", "_unpriced",
     )
-    per = joined.groupBy("day_of_week", "is_weekday_or_weekend").agg(*_rollup())
+    per = joined.groupBy("day_of_week", "is_weekday_or_weekend").agg(*rollup())
     return per.select(
         "day_of_week", "is_weekday_or_weekend",
         money(F.col("_revenue")).alias("revenue_usd"), F.col("_lines").alias("lines"),
@@ -270,7 +270,7 @@ def revenue_by_alloy(lines: DataFrame, dim_alloy: DataFrame) -> DataFrame:
         F.when(F.col("_hit").isNull(), F.lit(UNKNOWN)).otherwise(F.col("metal_name")).alias("metal_name"),
         "_revenue", "_lines", "_unpriced",
     )
-    per = joined.groupBy("color_name", "metal_name").agg(*_rollup())
+    per = joined.groupBy("color_name", "metal_name").agg(*rollup())
     return per.select("color_name", "metal_name", money(F.col("_revenue")).alias("revenue_usd"),
                       F.col("_lines").alias("lines"))
 
