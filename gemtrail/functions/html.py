@@ -15,6 +15,7 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The UDFs only need the standard library and pandas; ship them to the workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -94,13 +95,13 @@ def image_sources(html: str | None) -> list[str] | None:
     return parser.sources
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def page_title(html: pd.Series) -> pd.Series:
     """Product name of each page body (see ``title_text``)."""
     return html.map(title_text)
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(T.ArrayType(T.StringType()))
 def page_images(html: pd.Series) -> pd.Series:
     """Image sources of each page body (see ``image_sources``)."""
     return html.map(image_sources)

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The UDF below only needs the standard library and pandas, so it is shipped to
 # the Python workers by value and the package need not be installed there.
@@ -54,7 +55,7 @@ def _ipv6_to_hex(text: str | None) -> str | None:
         return None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def ipv6_hex(ip: pd.Series) -> pd.Series:
     """IPv6 text as 32 lowercase hexadecimal digits, or NULL when it is not IPv6 text."""
     return ip.map(_ipv6_to_hex)
