@@ -48,3 +48,14 @@ def row_count_bounded(df: DataFrame, max_rows: int) -> bool:
     large input.  Used before broadcasting a side of a join.
     """
     return df.limit(max_rows + 1).count() <= max_rows
+
+
+def without_constraint_inference(spark: SparkSession) -> None:
+    """Turn off Catalyst's constraint propagation for this session.
+
+    Plans that filter on the result of a wide projection of many aliased
+    expressions (the event-line validation) make the inferred constraint
+    sets grow combinatorially, and optimisation alone can exhaust the heap.
+    Explicit filters are still pushed down; only inferred ones are lost.
+    """
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
