@@ -59,3 +59,8 @@ def without_constraint_inference(spark: SparkSession) -> None:
     Explicit filters are still pushed down; only inferred ones are lost.
     """
     spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+
+
+def last_key_wins(spark: SparkSession) -> None:
+    """Parse JSON objects that repeat a key, keeping the key's last value (as most JSON readers do)."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
