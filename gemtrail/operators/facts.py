@@ -30,11 +30,6 @@ def line_total(price: Column, amount: Column, exact_rate: Column) -> Column:
     return total.cast(LINE_TOTAL)
 
 
-def unique_checkouts(raw: DataFrame) -> DataFrame:
-    """Checkout events with copies of one ``_id`` counted once (copies are alike)."""
-    return filter_checkouts(raw).dropDuplicates(["_id"])
-
-
 def sales_lines(
     raw: DataFrame,
     rates: DataFrame | None = None,
@@ -58,8 +53,7 @@ def sales_lines(
     carry = carry or {}
     spark = raw.sparkSession
     rates = rates if rates is not None else rate_table(spark)
-    checkouts = unique_checkouts(raw) if dedupe else filter_checkouts(raw)
-    events = checkouts.select(
+    events = filter_checkouts(raw).select(
         F.col("_id").alias("event_id"),
         parsing.wrapped_or_bare_digits(F.col("order_id")).alias("order_id"),
         F.coalesce(F.col("product_id"), F.lit(-1)).cast("bigint").alias("event_product"),
@@ -99,6 +93,10 @@ def sales_lines(
         .cast("bigint").alias("amount"),
         *[expr.alias(name) for name, expr in carry.items()],
     )
+    if dedupe:
+        # copies of an event are alike, so de-duplicating its scalar line rows equals
+        # de-duplicating the events, and hash-aggregates where array columns cannot
+        lines = lines.dropDuplicates(["event_id", "line_number"])
     priced = lines.join(F.broadcast(rates), "currency", "left")
     return priced.select(
         "event_id", "order_id", "line_number", "product_key", "user_key", "location_key",
