@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from gemtrail.functions import parsing
 from gemtrail.functions.currency import RATE_DECIMAL, rate_table
 from gemtrail.operators.staging import UNKNOWN, filter_checkouts
+from gemtrail.session import spread
 
 # Exact money types: price to 4 places, amount, rate; their product fits decimal(38,10).
 PRICE_DECIMAL = T.DecimalType(20, 4)
@@ -148,7 +149,7 @@ def fact_order(
     the join, which is what the model's final DISTINCT achieves (every row
     already carries its own random key).
     """
-    base = checkouts.select(
+    base = spread(checkouts).select(
         F.col("product_id").alias("product_key"),
         F.col("user_id_db").alias("user_key"),
         F.col("ip").alias("location_key"),

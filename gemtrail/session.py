@@ -64,3 +64,16 @@ def without_constraint_inference(spark: SparkSession) -> None:
 def last_key_wins(spark: SparkSession) -> None:
     """Parse JSON objects that repeat a key, keeping the key's last value (as most JSON readers do)."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows over every core before CPU-heavy or row-multiplying work.
+
+    When the input arrives in fewer partitions than the cluster has cores
+    (a few large, unsplittable files), rows are redistributed — by ``keys``
+    when given, else round-robin; otherwise they stay where the scan put them.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
