@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gemtrail.functions import ip as IP
-from gemtrail.session import row_count_bounded
 
 PLACE_FIELDS = ["country_code", "country_name", "region_name", "city_name", "latitude",
                 "longitude", "zip_code", "time_zone"]
@@ -57,14 +56,16 @@ def lookup_ranges(addresses: DataFrame, ranges: DataFrame, width: int) -> DataFr
     ('-' and 0.0 on a miss).
     """
     grid = grid_ranges(ranges, width)
-    levels = sorted(r[0] for r in grid.select("level").distinct().collect())  # at most width/2 values
+    # one small job: the grid's size (for the broadcast decision) and its levels (at most width/2 values)
+    stats = grid.agg(F.count(F.lit(1)).alias("rows"), F.array_sort(F.collect_set("level")).alias("levels")).first()
+    levels = list(stats["levels"])
     probes = addresses.select(
         "ip", "key",
         F.explode(F.array(*[F.struct(F.lit(lv).alias("level"), F.substr(F.col("key"), F.lit(1), F.lit(lv)).alias("bucket"))
                             for lv in levels] or [F.struct(F.lit(0).alias("level"), F.lit("").alias("bucket"))])).alias("p"),
     ).select("ip", "key", F.col("p.level").alias("level"), F.col("p.bucket").alias("bucket"))
     side = grid.select("level", "bucket", "lo", "hi", *PLACE_FIELDS)
-    if row_count_bounded(side, BROADCAST_RANGE_ROWS):
+    if stats["rows"] <= BROADCAST_RANGE_ROWS:
         side = F.broadcast(side)
     cond = [probes.level == side.level, probes.bucket == side.bucket,
             probes.key >= side.lo, probes.key <= side.hi]

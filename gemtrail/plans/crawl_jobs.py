@@ -90,3 +90,7 @@ def product_view_to_checkout_at(spark: SparkSession, root: str) -> DataFrame:
 
 def paypal_share_by_month_at(spark: SparkSession, root: str) -> DataFrame:
     return Q.paypal_share_by_month(_t(spark, root, "shop_events"))
+
+
+def checkout_funnel_at(spark: SparkSession, root: str) -> DataFrame:
+    return Q.checkout_funnel(_t(spark, root, "shop_events"))

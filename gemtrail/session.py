@@ -41,15 +41,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/gemtrail/{job}/{uuid.uuid4().hex}"
 
 
-def row_count_bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows.
-
-    Only ``max_rows + 1`` rows are counted, so the check stays cheap on a
-    large input.  Used before broadcasting a side of a join.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def without_constraint_inference(spark: SparkSession) -> None:
     """Turn off Catalyst's constraint propagation for this session.
 

@@ -20,6 +20,8 @@ def duck_rows(root: str, sql: str, tables: list[str]) -> tuple[list[str], list[t
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, float):
         return ("f", round(v, 9) if math.isfinite(v) else v)
     if isinstance(v, decimal.Decimal):
