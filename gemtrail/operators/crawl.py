@@ -113,14 +113,18 @@ def image_manifest(refs: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def unique_images(refs: DataFrame, pages: DataFrame) -> DataFrame:
-    """One row: pages used, image sources found and how many are distinct."""
+    """One row: pages used, image sources found and how many are distinct, in one pass."""
     spark = refs.sparkSession
     bodies = chosen_bodies(refs, pages, "image_page")
-    sources = _positioned_sources(bodies)
-    return spark.range(1).select(
-        bodies.select(F.count(F.lit(1))).scalar().alias("pages"),
-        sources.select(F.count(F.lit(1))).scalar().alias("sources"),
-        sources.select(F.count_distinct("src")).scalar().alias("unique_sources"),
+    # explode_outer keeps pages without images, whose NULL source counts as no source
+    sources = bodies.select("url", "fetched_at", F.explode_outer(H.page_images(F.col("html"))).alias("src"))
+    row = sources.agg(
+        F.count_distinct("url", "fetched_at").alias("pages"),
+        F.count("src").alias("sources"),
+        F.count_distinct("src").alias("unique_sources"),
+    ).first()
+    return spark.createDataFrame(
+        [(row["pages"], row["sources"], row["unique_sources"])], "pages bigint, sources bigint, unique_sources bigint"
     )
 
 

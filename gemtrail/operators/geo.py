@@ -176,17 +176,25 @@ def enrich_ip_locations(events: DataFrame, cache: DataFrame, geo_v4: DataFrame,
 
 
 def ip_coverage(events: DataFrame, cache: DataFrame, geo_v4: DataFrame, geo_v6: DataFrame) -> DataFrame:
-    """One row: events, events with an address, distinct addresses, cached and resolvable ones."""
+    """One row: events, events with an address, distinct addresses, cached and resolvable ones.
+
+    Two passes: one over the events for the row counts, one over the
+    distinct addresses (flagged as cached by a semi-join-like left join) for
+    the address counts.
+    """
     spark = events.sparkSession
+    counts = events.agg(F.count(F.lit(1)).alias("events"), F.count("ip").alias("with_ip")).first()
     ips = events.select("ip").where(F.col("ip").isNotNull()).distinct()
-    cached = ips.join(cache.select("ip").distinct(), "ip", "left_semi")
-    resolved = resolve_addresses(ips, geo_v4, geo_v6)
-    return spark.range(1).select(
-        events.select(F.count(F.lit(1))).scalar().alias("events"),
-        events.select(F.count("ip")).scalar().alias("events_with_ip"),
-        ips.select(F.count(F.lit(1))).scalar().alias("distinct_ips"),
-        cached.select(F.count(F.lit(1))).scalar().alias("cached_ips"),
-        resolved.select(F.count_if("hit")).scalar().alias("resolvable_ips"),
+    cached = cache.select("ip").distinct().withColumn("cached", F.lit(True))
+    resolved = resolve_addresses(ips, geo_v4, geo_v6).join(cached, "ip", "left")
+    per_ip = resolved.agg(
+        F.count(F.lit(1)).alias("distinct_ips"),
+        F.count_if(F.col("cached").isNotNull()).alias("cached_ips"),
+        F.count_if("hit").alias("resolvable_ips"),
+    ).first()
+    return spark.createDataFrame(
+        [(counts["events"], counts["with_ip"], per_ip["distinct_ips"], per_ip["cached_ips"], per_ip["resolvable_ips"])],
+        "events bigint, events_with_ip bigint, distinct_ips bigint, cached_ips bigint, resolvable_ips bigint",
     )
 
 

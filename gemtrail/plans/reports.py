@@ -11,6 +11,8 @@ skew it.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -278,44 +280,50 @@ def revenue_by_alloy(lines: DataFrame, dim_alloy: DataFrame) -> DataFrame:
 def report_reconciliation(
     lines: DataFrame, by_product: DataFrame, by_month: DataFrame, by_country: DataFrame
 ) -> DataFrame:
-    """One row checking that the three reports hold the same revenue and lines as the sales lines."""
+    """One row checking that the three reports hold the same revenue and lines as the sales lines.
+
+    Each input is aggregated once to a single row (one small job each); the
+    check is then assembled from those few numbers.
+    """
     spark = lines.sparkSession
-    total = lines.select(money(F.sum("line_total"))).scalar()
-    n_lines = lines.select(F.count(F.lit(1))).scalar()
-    reports = {"by_product": by_product, "by_month": by_month, "by_country": by_country}
-    sums = {k: df.select(F.coalesce(F.sum("revenue_usd"), F.lit(0).cast(MONEY)).cast(MONEY)).scalar()
-            for k, df in reports.items()}
-    counts = {k: df.select(F.coalesce(F.sum("lines"), F.lit(0))).scalar() for k, df in reports.items()}
-    rows = {k: df.select(F.count(F.lit(1))).scalar() for k, df in reports.items()}
-    ok = F.lit(True)
-    for k in reports:
-        ok = ok & (counts[k] == n_lines) & (F.abs(sums[k] - total) <= rows[k] * F.lit(0.005))
-    return spark.range(1).select(
-        total.alias("total_usd"),
-        sums["by_product"].alias("by_product"),
-        sums["by_month"].alias("by_month"),
-        sums["by_country"].alias("by_country"),
-        n_lines.alias("lines"),
-        ok.alias("consistent"),
+    base = lines.agg(money(F.sum("line_total")).alias("total"), F.count(F.lit(1)).alias("lines")).first()
+    totals = {}
+    for name, report in (("by_product", by_product), ("by_month", by_month), ("by_country", by_country)):
+        totals[name] = report.agg(
+            F.coalesce(F.sum("revenue_usd"), F.lit(0).cast(MONEY)).cast(MONEY).alias("usd"),
+            F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
+            F.count(F.lit(1)).alias("rows"),
+        ).first()
+    consistent = all(
+        t["lines"] == base["lines"] and abs(t["usd"] - base["total"]) <= t["rows"] * Decimal("0.005")
+        for t in totals.values()
     )
+    row = (base["total"], totals["by_product"]["usd"], totals["by_month"]["usd"], totals["by_country"]["usd"],
+           base["lines"], consistent)
+    return spark.createDataFrame(
+        [row], "total_usd decimal(38,2), by_product decimal(38,2), by_month decimal(38,2), "
+               "by_country decimal(38,2), lines bigint, consistent boolean")
 
 
 def fact_inflation_audit(
     checkouts: DataFrame, fact: DataFrame, lines: DataFrame, rates: DataFrame
 ) -> DataFrame:
-    """One row comparing the order fact's rows and revenue with the sales lines."""
+    """One row comparing the order fact's rows and revenue with the sales lines.
+
+    The fact, the checkouts and the lines are each aggregated once, in a
+    single pass, to one row.
+    """
     spark = lines.sparkSession
-    fact_priced = fact.join(F.broadcast(rates.select("currency", "usd_rate_exact")), "currency", "inner")
-    fact_usd = fact_priced.select(
-        money(F.sum(line_total(F.col("price"), F.col("amount"), F.col("usd_rate_exact"))))
-    ).scalar()
-    n_checkouts = checkouts.select(F.count(F.lit(1))).scalar()
-    n_fact = fact.select(F.count(F.lit(1))).scalar()
-    return spark.range(1).select(
-        n_checkouts.alias("checkout_rows"),
-        n_fact.alias("fact_rows"),
-        lines.select(F.count(F.lit(1))).scalar().alias("sales_rows"),
-        fact_usd.alias("fact_usd"),
-        lines.select(money(F.sum("line_total"))).scalar().alias("sales_usd"),
-        F.when(n_checkouts > 0, n_fact.cast("double") / n_checkouts).alias("inflation"),
+    priced = fact.join(F.broadcast(rates.select("currency", "usd_rate_exact")), "currency", "left")
+    fact_row = priced.agg(
+        F.count(F.lit(1)).alias("rows"),
+        money(F.sum(line_total(F.col("price"), F.col("amount"), F.col("usd_rate_exact")))).alias("usd"),
+    ).first()
+    checkout_rows = checkouts.agg(F.count(F.lit(1))).first()[0]
+    lines_row = lines.agg(F.count(F.lit(1)).alias("rows"), money(F.sum("line_total")).alias("usd")).first()
+    inflation = fact_row["rows"] / checkout_rows if checkout_rows else None
+    return spark.createDataFrame(
+        [(checkout_rows, fact_row["rows"], lines_row["rows"], fact_row["usd"], lines_row["usd"], inflation)],
+        "checkout_rows bigint, fact_rows bigint, sales_rows bigint, fact_usd decimal(38,2), "
+        "sales_usd decimal(38,2), inflation double",
     )

@@ -149,14 +149,14 @@ def revenue_by_alloy_at(spark: SparkSession, root: str) -> DataFrame:
 def report_reconciliation_at(spark: SparkSession, root: str) -> DataFrame:
     raw = events(spark, root)
     checkouts = S.stg_raw(raw)
-    lines = X.sales_lines(raw).cache()
+    lines = X.sales_lines(raw).persist()
     try:
         return R.report_reconciliation(
             lines,
             R.revenue_by_product(lines, D.dim_product(checkouts, stg_product_name_at(spark, root))),
             R.sales_by_month(lines),
             R.sales_by_country(lines, D.dim_location(checkouts, stg_location_at(spark, root))),
-        ).cache()
+        )
     finally:
         lines.unpersist()
 
