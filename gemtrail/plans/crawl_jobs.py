@@ -8,7 +8,7 @@ from gemtrail.operators import audits as Q
 from gemtrail.operators import crawl as C
 from gemtrail.operators import sketches as K
 from gemtrail.operators import staging as S
-from gemtrail.session import read_table, use_utc
+from gemtrail.session import read_table, run_dir, use_utc
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -37,7 +37,13 @@ def extract_image_sources_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crawl_product_names_at(spark: SparkSession, root: str) -> DataFrame:
-    return C.crawl_product_names(_refs(spark, root), _t(spark, root, "product_pages"))
+    """Build the name list and write it as NDJSON (keys id and name) for loading as product names."""
+    target = run_dir(spark, "crawl_product_names")
+    names = C.crawl_product_names(_refs(spark, root), _t(spark, root, "product_pages"))
+    names.write.parquet(f"{target}/names")
+    written = spark.read.parquet(f"{target}/names")
+    C.write_product_names_ndjson(written, f"{target}/product_names_ndjson")
+    return written
 
 
 def image_manifest_at(spark: SparkSession, root: str) -> DataFrame:
