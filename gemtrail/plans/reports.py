@@ -24,6 +24,11 @@ from gemtrail.operators.staging import UNKNOWN
 MONEY = T.DecimalType(38, 2)
 
 
+def _score() -> Column:
+    """Exact revenue for ranking; a group whose lines are all unpriced earns 0."""
+    return F.coalesce(F.col("_revenue"), F.lit(0).cast(T.DecimalType(38, 10)))
+
+
 def money(total: Column) -> Column:
     """Round an exact sum half-up to 2 places; a missing sum is 0."""
     return F.coalesce(F.round(total, 2).cast(MONEY), F.lit(0).cast(MONEY))
@@ -95,8 +100,8 @@ def revenue_by_product(lines: DataFrame, dim_product: DataFrame, n: int | None =
     """US dollar revenue per product name, highest first; optionally the top ``n`` (ties kept)."""
     per_key = lines.groupBy("product_key").agg(*_line_measures())
     per_name = with_product_name(per_key, dim_product).groupBy("product_name").agg(*rollup())
-    top = keep_top(per_name, "_revenue", n)
-    return top.orderBy(F.col("_revenue").desc_nulls_last(), "product_name").select(
+    top = keep_top(per_name.withColumn("_score", _score()), "_score", n)
+    return top.orderBy(F.col("_score").desc(), "product_name").select(
         "product_name",
         money(F.col("_revenue")).alias("revenue_usd"),
         F.col("_lines").alias("lines"),
@@ -125,8 +130,8 @@ def sales_by_country(lines: DataFrame, dim_location: DataFrame) -> DataFrame:
     per_key = lines.groupBy("location_key").agg(*_line_measures())
     per_country = _with_country(per_key, dim_location).groupBy("country_name").agg(*rollup())
     total = per_country.select(F.sum("_revenue")).scalar()
-    share = F.when(total != 0, F.col("_revenue").cast("double") / total.cast("double"))
-    return per_country.orderBy(F.col("_revenue").desc_nulls_last(), "country_name").select(
+    share = F.when(total != 0, _score().cast("double") / total.cast("double"))
+    return per_country.orderBy(_score().desc(), "country_name").select(
         "country_name",
         money(F.col("_revenue")).alias("revenue_usd"),
         F.col("_lines").alias("lines"),
@@ -154,7 +159,7 @@ def top_products_by_country(
     per_key = lines.groupBy("location_key", "product_key").agg(*_line_measures())
     named = with_product_name(_with_country(per_key, dim_location), dim_product)
     per_pair = named.groupBy("country_name", "product_name").agg(*rollup())
-    w = Window.partitionBy("country_name").orderBy(F.col("_revenue").desc_nulls_last())
+    w = Window.partitionBy("country_name").orderBy(_score().desc())
     ranked = per_pair.withColumn("rank", F.rank().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k).select(
         "country_name", "product_name", money(F.col("_revenue")).alias("revenue_usd"), "rank"

@@ -79,7 +79,7 @@ def stream_revenue_by_product(
     purchased = per_key.where(F.col("purchased") == 1).select(F.col("product_key").alias("product_id"))
     dim = D.dim_product(purchased, S.stg_product_name(names))
     named = R.with_product_name(per_key.where(F.col("_lines") > 0), dim).groupBy("product_name").agg(*R.rollup())
-    return named.orderBy(F.col("_revenue").desc_nulls_last(), "product_name").select(
+    return named.orderBy(F.coalesce(F.col("_revenue"), F.lit(0)).desc(), "product_name").select(
         "product_name", R.money(F.col("_revenue")).alias("revenue_usd"),
         F.col("_lines").alias("lines"), F.col("_unpriced").alias("unpriced_lines"),
     )

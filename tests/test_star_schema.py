@@ -162,3 +162,26 @@ def test_strict_casts_fail_the_job(spark):
         S.stg_location(bad_loc).collect()
     ok = S.stg_location(bad_loc.withColumn("latitude", F.lit("-"))).collect()
     assert sorted((r.ip, r.latitude, r.longitude) for r in ok) == [("1.1.1.1", -1.0, -1.0), ("Unknown", 0.0, 0.0)]
+
+
+def test_unpriced_groups_rank_and_share_as_zero(spark):
+    rows = [
+        dict(_id="p1", collection="checkout_success", product_id=1, price="10", currency="$", amount=1, ip="a"),
+        dict(_id="p2", collection="checkout_success", product_id=2, price="10", currency="XXX", amount=1, ip="b"),
+        dict(_id="p3", collection="checkout_success", product_id=3, price="0", currency="$", amount=1, ip="c"),
+    ]
+    raw = raw_events(spark, rows)
+    names = spark.createDataFrame([("1", "One"), ("2", "Two"), ("3", "Three")], "id string, name string")
+    locations = spark.createDataFrame(
+        [(ip, "C", country, "r", "c", "1", "1", "z", "t") for ip, country in [("a", "A"), ("b", "B"), ("c", "C")]],
+        "ip string, country_code string, country_name string, region_name string, city_name string, "
+        "latitude string, longtitude string, zip_code string, time_zone string")
+    checkouts = S.stg_raw(raw)
+    lines = X.sales_lines(raw)
+    dim_product = D.dim_product(checkouts, S.stg_product_name(names))
+    top = R.revenue_by_product(lines, dim_product, n=2).collect()
+    # Two (unpriced) and Three (priced at 0) tie at 0 behind One
+    assert [(r.product_name, r.revenue_usd, r.unpriced_lines) for r in top] == [
+        ("One", Decimal("10.00"), 0), ("Three", Decimal("0.00"), 0), ("Two", Decimal("0.00"), 1)]
+    shares = {r.country_name: r.share for r in R.sales_by_country(lines, D.dim_location(checkouts, S.stg_location(locations))).collect()}
+    assert shares == {"A": 1.0, "B": 0.0, "C": 0.0}
