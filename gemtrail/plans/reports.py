@@ -245,6 +245,28 @@ def sales_by_utm_source(lines: DataFrame) -> DataFrame:
                       money(F.col("_revenue")).alias("revenue_usd"))
 
 
+def repeat_customers(lines: DataFrame) -> DataFrame:
+    """Per month, signed-in buyers buying for the first time versus returning, with orders and revenue.
+
+    Only dated lines of signed-in buyers (``user_key`` other than 'Unknown')
+    count.  A buyer is 'new' in the month of their first dated order and
+    'returning' in every later month with an order.  Lines are aggregated per
+    (buyer, month) first, so the anonymous 'Unknown' key never reaches a join.
+    """
+    month = F.date_format(F.col("order_date"), "yyyy-MM")
+    per_buyer_month = lines.where((F.col("user_key") != UNKNOWN) & F.col("order_date").isNotNull()).groupBy(
+        "user_key", month.alias("year_month")
+    ).agg(F.count_distinct("event_id").alias("_orders"), F.sum("line_total").alias("_revenue"))
+    first = per_buyer_month.groupBy("user_key").agg(F.min("year_month").alias("_first"))
+    typed = per_buyer_month.join(first, "user_key").withColumn(
+        "buyer_type", F.when(F.col("year_month") == F.col("_first"), "new").otherwise("returning")
+    )
+    per = typed.groupBy("year_month", "buyer_type").agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum("_orders").alias("orders"), F.sum("_revenue").alias("_revenue")
+    )
+    return per.select("year_month", "buyer_type", "buyers", "orders", money(F.col("_revenue")).alias("revenue_usd"))
+
+
 def first_alloy_label(options: Column) -> Column:
     """value_label of the first option element whose option_label is exactly 'alloy'."""
     return F.get(F.filter(options, lambda o: o["option_label"] == "alloy"), 0)["value_label"]

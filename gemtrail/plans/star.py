@@ -132,6 +132,10 @@ def customer_revenue_at(spark: SparkSession, root: str) -> DataFrame:
     return R.customer_revenue(sales_lines_at(spark, root))
 
 
+def repeat_customers_at(spark: SparkSession, root: str) -> DataFrame:
+    return R.repeat_customers(sales_lines_at(spark, root))
+
+
 def sales_by_utm_source_at(spark: SparkSession, root: str) -> DataFrame:
     lines = X.sales_lines(
         events(spark, root),
