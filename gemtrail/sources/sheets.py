@@ -19,8 +19,8 @@ def read_url_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headered CSV with no index column."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Write a headered CSV with no index column to a new path."""
+    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
 
 
 def name_url_sheet(sheet: DataFrame, pages: DataFrame) -> DataFrame:

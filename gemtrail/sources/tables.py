@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gemtrail.sources import event_files as E
+from gemtrail.sources.versions import write_next_version
 
 
 def read_events_ndjson(spark: SparkSession, path: str, budget: int = E.BAD_LINE_BUDGET) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -64,9 +65,12 @@ def scan_documents(spark: SparkSession, path: str, where: Column | None = None,
     return df.select(*fields) if fields else df
 
 
-def overwrite_table(df: DataFrame, path: str) -> None:
-    """Create the table if absent and replace its contents."""
-    df.write.mode("overwrite").parquet(path)
+def overwrite_table(df: DataFrame, path: str) -> str:
+    """Create the table if absent and replace its contents, as a new version (nothing is deleted).
+
+    Read it back with ``gemtrail.sources.versions.read_latest``.
+    """
+    return write_next_version(df, path)
 
 
 def append_table(df: DataFrame, path: str) -> None:

@@ -17,6 +17,7 @@ from gemtrail.operators import dimensions as D
 from gemtrail.operators import facts as X
 from gemtrail.operators import staging as S
 from gemtrail.plans import reports as R
+from gemtrail.streaming.versioned import write_version
 
 
 def _checkout_stream(spark: SparkSession, events_path: str, files_per_batch: int) -> DataFrame:
@@ -25,22 +26,25 @@ def _checkout_stream(spark: SparkSession, events_path: str, files_per_batch: int
     return S.filter_checkouts(stream).dropDuplicates(["_id"])
 
 
-def _keep_latest(path: str):
+def _keep_version(path: str):
+    """Store each batch's complete totals as version ``v=<batch id>`` (a replay rewrites its own version)."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        write_version(batch, path, batch_id)
     return process
 
 
 def _run_totals(totals: DataFrame, work: str) -> DataFrame:
     spark = totals.sparkSession
     query = (
-        totals.writeStream.outputMode("complete").foreachBatch(_keep_latest(f"{work}/totals"))
+        totals.writeStream.outputMode("complete").foreachBatch(_keep_version(f"{work}/totals"))
         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(f"{work}/totals")
+    versions = spark.read.parquet(f"{work}/totals")
+    newest = versions.agg(F.max("v")).first()[0]
+    return versions.where(F.col("v") == newest).drop("v")
 
 
 def _measures():

@@ -82,7 +82,9 @@ def test_auto_load_replaces_tables_in_seq_order(spark, scratch):
     out = file_loads.auto_load_files(spark, f"{scratch}/notices", lines, f"{scratch}/work")
     got = {r.table_name: (r.object_name, r.seq, r.row_count, r.columns) for r in out.collect()}
     assert got == {"t": ("b/t.json", 2, 1, ["z"]), "u": ("d/u.ndjson", 0, 1, ["k"])}
-    assert spark.read.parquet(f"{scratch}/work/tables/t").columns == ["z"]
+    from gemtrail.sources.versions import read_latest
+
+    assert read_latest(spark, f"{scratch}/work/tables/t").columns == ["z"]
     failed = {r.object_name for r in file_loads.failed_loads(spark, f"{scratch}/work").collect()}
     assert failed == {"c/t.json", "e/missing.part"}
 

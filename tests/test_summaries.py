@@ -97,5 +97,8 @@ def test_model_build_counts_and_rerun(spark, sf0001, scratch):
     assert first["stg_raw"] == ("view", checkouts.count())
     assert first["dim_user"] == ("table", D.dim_user(checkouts).count())
     assert first["dim_currency"] == ("table", 36)
-    assert first["fact_order"][1] == spark.read.parquet(f"{scratch}/fact_order").count() > 0
+    from gemtrail.sources.versions import latest_version, read_latest
+
+    assert first["fact_order"][1] == read_latest(spark, f"{scratch}/fact_order").count() > 0
+    assert latest_version(spark, f"{scratch}/dim_user") == 1
     assert len(first) == 11
