@@ -100,3 +100,7 @@ def paypal_share_by_month_at(spark: SparkSession, root: str) -> DataFrame:
 
 def checkout_funnel_at(spark: SparkSession, root: str) -> DataFrame:
     return Q.checkout_funnel(_t(spark, root, "shop_events"))
+
+
+def late_event_lag_at(spark: SparkSession, root: str) -> DataFrame:
+    return Q.late_event_lag(_t(spark, root, "landing_lines"))

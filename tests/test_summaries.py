@@ -102,3 +102,31 @@ def test_model_build_counts_and_rerun(spark, sf0001, scratch):
     assert first["fact_order"][1] == read_latest(spark, f"{scratch}/fact_order").count() > 0
     assert latest_version(spark, f"{scratch}/dim_user") == 1
     assert len(first) == 11
+
+
+def test_late_event_lag_against_exact_values(spark, sf001):
+    import numpy as np
+
+    lines = read_table(spark, sf001, "landing_lines")
+    got = {(r.object_name, r.generation): r for r in Q.late_event_lag(lines).collect()}
+    rows = lines.where("object_name like 'exports/%.ndjson'").collect()
+    by_file: dict = {}
+    for r in rows:
+        try:
+            stamp = json.loads(r.line).get("time_stamp")
+        except (ValueError, AttributeError):
+            stamp = None
+        if isinstance(stamp, dict):
+            stamp = stamp.get("$numberInt", stamp.get("$numberLong"))
+        lag = None
+        if isinstance(stamp, (str, int)) and str(stamp).isdigit():
+            lag = r.generation // 1_000_000 - int(stamp)
+        by_file.setdefault((r.object_name, r.generation), []).append(lag)
+    assert set(got) == set(by_file)
+    for key, lags in by_file.items():
+        dated = np.array(sorted(x for x in lags if x is not None))
+        row = got[key]
+        assert (row.lines, row.dated_lines) == (len(lags), len(dated))
+        assert (row.min_lag_seconds, row.max_lag_seconds) == (dated.min(), dated.max())
+        rank = int(np.searchsorted(dated, row.p50_lag_seconds, side="right"))
+        assert abs(rank - 0.5 * len(dated)) <= 1 + len(dated) / 10_000
