@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,15 +42,23 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/gemtrail/{job}/{uuid.uuid4().hex}"
 
 
-def without_constraint_inference(spark: SparkSession) -> None:
-    """Turn off Catalyst's constraint propagation for this session.
+@contextmanager
+def constraint_inference_off(spark: SparkSession):
+    """Turn off Catalyst's constraint propagation while the block runs, then restore it.
 
     Plans that filter on the result of a wide projection of many aliased
     expressions (the event-line validation) make the inferred constraint
     sets grow combinatorially, and optimisation alone can exhaust the heap.
-    Explicit filters are still pushed down; only inferred ones are lost.
+    Such results are materialised inside this block (an eager checkpoint),
+    so later plans only see the checkpoint and the caller's setting is kept.
     """
-    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    key = "spark.sql.constraintPropagation.enabled"
+    previous = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
 
 
 def last_key_wins(spark: SparkSession) -> None:

@@ -26,7 +26,7 @@ def read_events_ndjson(spark: SparkSession, path: str, budget: int = E.BAD_LINE_
         F.col("value").alias("line"),
     )
     numbered = number_lines(text)
-    parsed = E.parse_event_lines(numbered).checkpoint(eager=True)
+    parsed = E.materialized_parse(numbered)
     report = E.file_report(parsed, budget)
     good = E.good_lines(parsed, budget)
     return E.to_raw_table(good), E.bad_lines(parsed), report
