@@ -73,6 +73,10 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     (a few large, unsplittable files), rows are redistributed — by ``keys``
     when given, else round-robin; otherwise they stay where the scan put them.
     """
+    # a shuffled input is already distributed, and asking an adaptive plan with
+    # shuffles for its partition count would run those shuffles early
+    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
