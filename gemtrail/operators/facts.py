@@ -42,12 +42,12 @@ def sales_lines(
     Cart items read their product id and amount from bare digits or from
     ``$numberInt``/``$numberLong`` wrappers (unreadable: -1 and 0).  Prices
     use the decimal-comma reading.  The rate table has 36 rows, so it is
-    broadcast; nothing else shuffles except the ``_id`` de-duplication,
-    which combines map-side.
+    broadcast; nothing else shuffles except the de-duplication of event
+    copies, done on the exploded scalar line rows so it combines map-side.
 
     ``carry`` adds event-level columns (name -> expression over the event
-    row, which may use the cart ``item`` struct and ``line_number``) so that
-    reports needing other event fields do not join back to the events.
+    row, which may use the cart ``item`` struct and its 0-based ``pos``) so
+    that reports needing other event fields do not join back to the events.
     ``dedupe=False`` skips the ``_id`` de-duplication for inputs that are
     already unique (a stream de-duplicated with checkpointed state).
     """
