@@ -20,8 +20,9 @@ PLACE_FIELDS = ["country_code", "country_name", "region_name", "city_name", "lat
 _TEXT_FIELDS = [f for f in PLACE_FIELDS if f not in ("latitude", "longitude")]
 MISS = "-"
 
-# Largest exploded range table that is broadcast to every task; beyond it the lookup shuffles.
-BROADCAST_RANGE_ROWS = 2_000_000
+# Largest gridded range table (rows of about 100 bytes) broadcast to every task; beyond it the
+# lookup is a shuffled equi-join on (level, prefix).
+BROADCAST_RANGE_ROWS = 500_000
 
 
 def _common_prefix_length(a: Column, b: Column, width: int) -> Column:

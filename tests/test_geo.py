@@ -130,3 +130,22 @@ def test_coverage_counts(spark):
     events = spark.createDataFrame([("10.0.0.1",), ("10.0.0.1",), ("2001:db8::5",), ("x",), (None,)], "ip string")
     row = G.ip_coverage(events, cache, ranges, v6).first()
     assert tuple(row) == (5, 4, 3, 1, 2)
+
+
+def test_lookup_without_broadcast_gives_the_same_rows(spark, monkeypatch):
+    rng = random.Random(3)
+    base = int(ipaddress.IPv4Address("10.0.0.0"))
+    ranges = _random_ranges(rng, base, base + (1 << 24) - 1, 100, 1 << 16)
+    table = spark.createDataFrame(
+        [(a, b, f"C{i}", "N", "R", "T", 0.0, 0.0, "-", "+01:00") for i, (a, b) in enumerate(ranges)], RANGE_SCHEMA_V4)
+    ips = spark.createDataFrame([(str(ipaddress.IPv4Address(a)),) for a, _ in ranges] + [("10.255.255.255",)], "ip string")
+    broadcast = sorted(map(tuple, G.geolocate_ipv4(ips, table).collect()))
+    monkeypatch.setattr(G, "BROADCAST_RANGE_ROWS", 0)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = G.geolocate_ipv4(ips, table)
+        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, shuffled.collect())) == broadcast
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
