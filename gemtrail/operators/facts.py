@@ -43,7 +43,8 @@ def sales_lines(
     ``$numberInt``/``$numberLong`` wrappers (unreadable: -1 and 0).  Prices
     use the decimal-comma reading.  The rate table has 36 rows, so it is
     broadcast; nothing else shuffles except the de-duplication of event
-    copies, done on the exploded scalar line rows so it combines map-side.
+    copies, done on the narrow exploded line rows (partial aggregation
+    combines copies map-side).
 
     ``carry`` adds event-level columns (name -> expression over the event
     row, which may use the cart ``item`` struct and its 0-based ``pos``) so
@@ -95,8 +96,8 @@ def sales_lines(
         *[expr.alias(name) for name, expr in carry.items()],
     )
     if dedupe:
-        # copies of an event are alike, so de-duplicating its scalar line rows equals
-        # de-duplicating the events, and hash-aggregates where array columns cannot
+        # copies of an event give the same line rows, so de-duplicating the narrow line
+        # rows by (event, line) equals de-duplicating the events without moving arrays
         lines = lines.dropDuplicates(["event_id", "line_number"])
     priced = lines.join(F.broadcast(rates), "currency", "left")
     return priced.select(
