@@ -149,3 +149,16 @@ def test_lookup_without_broadcast_gives_the_same_rows(spark, monkeypatch):
         assert sorted(map(tuple, shuffled.collect())) == broadcast
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_enrichment_job_rerun_keeps_the_same_cache(spark, sf0001, scratch):
+    from gemtrail.plans.geo_jobs import enrich_ip_locations_job
+    from gemtrail.session import read_table
+    from gemtrail.sources.versions import latest_version
+
+    inputs = [read_table(spark, sf0001, t) for t in ("shop_events", "ip_locations", "geo_ranges_v4", "geo_ranges_v6")]
+    first = sorted(map(tuple, enrich_ip_locations_job(*inputs, scratch).collect()))
+    second = sorted(map(tuple, enrich_ip_locations_job(*inputs, scratch).collect()))
+    assert first == second and latest_version(spark, f"{scratch}/cache") == 1
+    exported = spark.read.json(f"{scratch}/cache_ndjson/version=1")
+    assert exported.count() == len(first) and "longtitude" in exported.columns
