@@ -70,6 +70,7 @@ def sales_lines(
         F.col("option").alias("event_option"),
         F.col("utm_source").alias("event_utm_source"),
         F.col("utm_medium").alias("event_utm_medium"),
+        F.col("store_id").alias("event_store_id"),
     )
     # NULL or empty cart: one event row at position 0; otherwise one row per item from 1.
     items = F.when(F.size(F.coalesce(F.col("cart_products"), F.array())) > 0, F.col("cart_products"))

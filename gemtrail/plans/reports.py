@@ -267,6 +267,21 @@ def repeat_customers(lines: DataFrame) -> DataFrame:
     return per.select("year_month", "buyer_type", "buyers", "orders", money(F.col("_revenue")).alias("revenue_usd"))
 
 
+def store_revenue_by_month(lines: DataFrame) -> DataFrame:
+    """US dollar revenue, orders and lines per store and month of the order date.
+
+    ``lines`` must carry ``store_id`` (see ``sales_lines(carry=...)``); a NULL
+    store and an undated line go to 'Unknown'.
+    """
+    per = lines.groupBy(
+        F.coalesce("store_id", F.lit(UNKNOWN)).alias("store_id"), month_label(F.col("order_date")).alias("year_month")
+    ).agg(
+        F.count_distinct("event_id").alias("orders"), F.count(F.lit(1)).alias("lines"),
+        F.sum("line_total").alias("_revenue"),
+    )
+    return per.select("store_id", "year_month", "orders", "lines", money(F.col("_revenue")).alias("revenue_usd"))
+
+
 def first_alloy_label(options: Column) -> Column:
     """value_label of the first option element whose option_label is exactly 'alloy'."""
     return F.get(F.filter(options, lambda o: o["option_label"] == "alloy"), 0)["value_label"]

@@ -144,6 +144,11 @@ def sales_by_utm_source_at(spark: SparkSession, root: str) -> DataFrame:
     return R.sales_by_utm_source(lines)
 
 
+def store_revenue_by_month_at(spark: SparkSession, root: str) -> DataFrame:
+    lines = X.sales_lines(events(spark, root), carry={"store_id": F.col("event_store_id")})
+    return R.store_revenue_by_month(lines)
+
+
 def revenue_by_alloy_at(spark: SparkSession, root: str) -> DataFrame:
     raw = events(spark, root)
     lines = X.sales_lines(raw, carry={"alloy_label": R.line_alloy_label()})
