@@ -16,7 +16,7 @@ from gemtrail.llm.tables import stored
 from gemtrail.session import read_table
 
 MARGINS = ("source", "lang", "topic")
-FLATTEN = 0.8  # targets are shares of tokens to this power: below 1 it favours what is rare
+FLATTEN = 0.9  # targets are shares of tokens to this power: below 1 it favours what is rare
 TOLERANCE = 1e-4
 MAX_ROUNDS = 12
 SWEEPS = 3  # sweeps over the marginals in a round, between two looks at the error
