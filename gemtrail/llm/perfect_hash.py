@@ -30,20 +30,25 @@ class PerfectHash:
         bins = max(1, -(-n // KEYS_PER_BIN))
         seeds = np.zeros(bins, np.uint32)
         taken = np.zeros(n, bool)
+        owner = np.zeros(n, np.int64)
         home = (mix(keys) % np.uint64(bins)).astype(np.int64)
         order = np.argsort(home, kind="stable")
         count = np.bincount(home, minlength=bins)
         first = np.cumsum(count) - count
-        by_size = np.argsort(-count, kind="stable")
-        for b in by_size[: np.count_nonzero(count > 1)]:
-            own, seed = keys[order[first[b] : first[b] + count[b]]], 0
-            while True:
+        for size in range(int(count.max(initial=0)), 1, -1):
+            left, seed = np.flatnonzero(count == size), 0
+            own = keys[order[first[left][:, None] + np.arange(size)]]
+            while len(left):  # all bins of this size try the same seed; where they collide, one goes first
                 at = _place(own, seed, n)
-                if not taken[at].any() and len(set(at.tolist())) == len(at):
-                    break
-                seed += 1
-            seeds[b] = seed
-            taken[at] = True
+                free = ~taken[at].any(axis=1) & (np.diff(np.sort(at, axis=1), axis=1) > 0).all(axis=1)
+                tried = np.flatnonzero(free)
+                owner[at[tried]] = tried[:, None]
+                won = tried[(owner[at[tried]] == tried[:, None]).all(axis=1)]
+                taken[at[won]] = True
+                seeds[left[won]] = seed
+                stay = np.ones(len(left), bool)
+                stay[won] = False
+                left, own, seed = left[stay], own[stay], seed + 1
         # bins of one key name their slot outright
         single = np.flatnonzero(count == 1)
         seeds[single] = np.flatnonzero(~taken).astype(np.uint32) | np.uint32(1 << 31)
