@@ -1,8 +1,8 @@
 """Quality rules: plain text statistics, and how much a text resembles trusted ones.
 
-Words and word pairs are hashed into a fixed number of buckets. Over the corpus and
+Words, their endings and word pairs are hashed into a fixed number of buckets. Over the corpus and
 over the trusted documents the buckets have multinomial distributions; a text's score is
-the mean log-likelihood ratio of its words and pairs between the two. Texts that
+the mean log-likelihood ratio of its features between the two. Texts that
 score far below trusted ones are rejected; how far those range is taken from trusted
 documents that the distributions were not learned from.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gemtrail.llm.tables import map_batches, stored
-from gemtrail.llm.words import Words, join_hashes, slices, words_of
+from gemtrail.llm.words import Words, join_hashes, mix, slices, words_of
 from gemtrail.session import read_table
 
 BUCKETS = 1 << 16
@@ -42,11 +42,12 @@ _STARTS = np.where((np.arange(256) & 0xC0) == 0x80, 0, 1)  # every character has
 
 
 def _features(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket and text of every word and of every pair of neighbours."""
+    """Bucket and text of every word, of its last three bytes, and of every pair of neighbours."""
     pair = words.text[1:] == words.text[:-1]
     pairs = join_hashes(hashes[:-1], hashes[1:])[pair]
-    bucket = np.concatenate([hashes, pairs]) % np.uint64(BUCKETS)
-    return bucket.astype(np.int64), np.concatenate([words.text, words.text[1:][pair]])
+    size = np.minimum(words.end - words.start, 3)
+    bucket = np.concatenate([hashes, mix(words.load(words.end - size, size)), pairs]) % np.uint64(BUCKETS)
+    return bucket.astype(np.int64), np.concatenate([words.text, words.text, words.text[1:][pair]])
 
 
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -152,9 +153,10 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     chosen = F.broadcast(trusted_ids(labels))  # MAX_TRUSTED ids at most
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    judge = F.pmod(F.xxhash64("trusted_id", F.lit("judge")), F.lit(JUDGES)) == 0  # null where there is no id
+    known = F.col("trusted_id").isNotNull()
+    judge = F.pmod(F.xxhash64("trusted_id", F.lit("judge")), F.lit(JUDGES)) == 0
     flagged = rows.join(chosen, F.col("doc_id") == F.col("trusted_id"), "left").select(
-        "doc_id", "text", F.coalesce(~judge, F.lit(False)).alias("trusted"), F.coalesce(judge, F.lit(False)).alias("judge")
+        "doc_id", "text", (known & ~judge).alias("trusted"), (known & judge).alias("judge")
     )
     ratios = log_ratios(count_features(flagged))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
