@@ -20,8 +20,8 @@ import regex
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BLOCK_CHARS = 1 << 20
-MAX_TRANSITIONS = 1_000_000
-MAX_WORDS = 300_000
+MAX_TRANSITIONS = 500_000
+MAX_WORDS = 250_000
 
 Way = tuple[tuple[int, ...], int]  # tokens not yet emitted, trie node of the unfinished token
 
@@ -65,7 +65,7 @@ class Transducer:
                 node = self.children.setdefault((node, byte), len(self.children) + 1)
             self.ends[node] = rank
         self.codes = {rank: rank.to_bytes(4, "little") for rank in self.tokens}
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
         self.edges: dict[int, tuple[list[bytes], list[bytes]] | None] = {}
         self._forget()
 
@@ -74,7 +74,8 @@ class Transducer:
         self.states: list[tuple[int, tuple[Way, ...]]] = [start]
         self.numbers = {start: 0}
         self.last: list[bytes] = [b""]
-        self.moves: dict[int, tuple[int, bytes]] = {}
+        self.moves: dict[int, int] = {}  # twice the next state, and one more if ids are emitted
+        self.emitted: dict[int, bytes] = {}
 
     def _edges(self, token: int) -> tuple[list[bytes], list[bytes]] | None:
         """The parts that BPE forms at the token's first and last byte, smallest first; None if it never forms the token."""
@@ -94,7 +95,7 @@ class Transducer:
         edges = self._edges(token)
         if before < 0 or edges is None:
             return edges is not None
-        pair = (before, token)
+        pair = before << 32 | token
         if pair not in self.fits:
             self.fits[pair] = self._apart(self._edges(before)[1], edges[0])
         return self.fits[pair]
@@ -115,8 +116,8 @@ class Transducer:
             else:
                 j += 1
 
-    def _move(self, number: int, byte: int) -> tuple[int, bytes]:
-        """Determinise one transition: the next state and the ids that it emits."""
+    def _move(self, number: int, byte: int) -> int:
+        """Determinise one transition."""
         emitted, ways = self.states[number]
         after: list[Way] = []
         done: tuple[int, ...] | None = None
@@ -144,10 +145,14 @@ class Transducer:
             self.numbers[state] = len(self.states)
             self.states.append(state)
             self.last.append(self._ids(state[1][-1][0]))
-        move = self.moves[number << 8 | byte] = (self.numbers[state], self._ids(out))
+        if out:
+            self.emitted[number << 8 | byte] = self._ids(out)
+        move = self.moves[number << 8 | byte] = self.numbers[state] << 1 | bool(out)
         return move
 
     def _ids(self, tokens: tuple[int, ...]) -> bytes:
+        if len(tokens) == 1:
+            return self.codes[tokens[0]]
         return b"".join([self.codes[token] for token in tokens])
 
     def encode(self, piece: bytes) -> bytes:
@@ -155,11 +160,14 @@ class Transducer:
             return self.codes[self.ranks[piece]]
         if len(self.moves) > MAX_TRANSITIONS:
             self._forget()
+            self.fits.clear()
         moves, out, state = self.moves, [], 0
         for byte in piece:
-            state, ids = moves.get(state << 8 | byte) or self._move(state, byte)
-            if ids:
-                out.append(ids)
+            key = state << 8 | byte
+            move = moves.get(key) or self._move(state, byte)
+            if move & 1:
+                out.append(self.emitted[key])
+            state = move >> 1
         out.append(self.last[state])
         return b"".join(out)
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20  # texts handled at once; one longer text is handled alone
+SLICE_BYTES = 2 << 20  # texts handled at once; one longer text is handled alone
 PAD = 8
 LANES = 32  # words of over 8 * LANES bytes are hashed one by one
 
