@@ -31,7 +31,7 @@ SYMBOLS = 64
 CHUNK = 4
 MAX_DIFFERENT = 2 * (SYMBOLS // CHUNK) - 1
 BLOCK_SIGNATURES = 4_000  # signatures of a key in a block
-BLOCK_SHINGLES = 2_000_000  # shingles of a candidate component in a block, about
+BLOCK_SHINGLES = 500_000  # shingles of a candidate component in a block, about
 
 _SEEDS = mix(np.arange(1, 2 * SYMBOLS + 1, dtype=np.uint64))
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gemtrail.llm.words import slices
 from gemtrail.session import run_dir
 
 
@@ -23,13 +24,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
 
 def map_batches(
-    df: DataFrame, each: Callable[[pa.RecordBatch], dict[str, object] | None], schema: str
+    df: DataFrame, each: Callable[[pa.RecordBatch], dict[str, object]], schema: str
 ) -> DataFrame:
     """Apply ``each`` to Arrow batches; it returns the output's columns by name, in schema order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows and (columns := each(batch)) is not None:
-                yield pa.RecordBatch.from_pydict(columns)
+            # long texts are handed on a few at a time, which bounds a worker's memory
+            parts = slices(batch["text"]) if "text" in batch.schema.names else [(0, batch.num_rows)]
+            for start, stop in parts:
+                if stop > start:
+                    yield pa.RecordBatch.from_pydict(each(batch.slice(start, stop - start)))
 
     return df.mapInArrow(run, schema)
