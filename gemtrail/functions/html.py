@@ -46,10 +46,6 @@ class _TitleFinder(HTMLParser):
             self.depth = 1
             self.found = True
 
-    def handle_startendtag(self, tag, attrs):
-        # a self-closed <h1/> opens nothing
-        pass
-
     def handle_endtag(self, tag):
         if self.depth and tag == "h1":
             self.depth -= 1

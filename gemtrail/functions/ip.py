@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 # the Python workers by value and the package need not be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
+_IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 
 IPV4_HEX_WIDTH = 8
 IPV6_HEX_WIDTH = 32

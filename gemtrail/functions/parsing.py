@@ -10,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Extended-JSON integer wrappers as written by the event database export.
 _NUMBER_INT = r'"\$numberInt"\s*:\s*"([0-9]+)"'
-_WRAPPED_INT = r'^\{\s*"\$number(Int|Long)"\s*:\s*"([0-9]+)"\s*\}$'
+_WRAPPED_INT = r'^\{\s*"\$number(Int|Long)"\s*:\s*"([0-9]+)"\s*\}\z'
 
 # Largest epoch second that still gives a valid timestamp (9999-12-31).
 _MAX_EPOCH = 253402300799
@@ -45,10 +45,10 @@ def price_decimal_comma(text: Column) -> Column:
     separators and that comma is the decimal mark; otherwise commas are
     thousands separators.  Anything that is not a number gives 0.
     """
-    comma_decimal = text.rlike(r",[0-9]{1,2}$")
+    comma_decimal = text.rlike(r",[0-9]{1,2}\z")
     no_dots = F.regexp_replace(text, r"\.", "")
     as_point = F.regexp_replace(
-        F.regexp_replace(no_dots, r",([0-9]{1,2})$", ".$1"), ",", ""
+        F.regexp_replace(no_dots, r",([0-9]{1,2})\z", ".$1"), ",", ""
     )
     cleaned = F.when(comma_decimal, as_point).otherwise(F.regexp_replace(text, ",", ""))
     return F.coalesce(plain_number(cleaned), F.lit(0.0))
@@ -61,7 +61,7 @@ def number_int_digits(json_text: Column) -> Column:
 
 def epoch_digits(json_text: Column) -> Column:
     """Epoch-second digits from ``$numberInt``/``$numberLong`` wrappers or bare digits, else NULL."""
-    bare = F.when(json_text.rlike(r"^[0-9]+$"), json_text)
+    bare = F.when(json_text.rlike(r"^[0-9]+\z"), json_text)
     wrapped = _nonempty(F.regexp_extract(json_text, _WRAPPED_INT, 2))
     return F.coalesce(bare, wrapped)
 
@@ -84,7 +84,7 @@ def epoch_to_date(digits: Column) -> Column:
 
 _LOCAL_TIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z"
 )
 
 
@@ -92,10 +92,11 @@ def parse_local_time(text: Column) -> Column:
     """Shop-local time text as a timestamp.
 
     NULL becomes 1970-01-01 00:00:00; 'yyyy-MM-dd' with an optional time,
-    fraction and offset becomes that instant (UTC without an offset); any
+    fraction and offset (Z, +hh, +hhmm or +hh:mm) becomes that instant (UTC without an offset); any
     other text, including impossible dates, gives NULL.
     """
-    parsed = F.when(text.rlike(_LOCAL_TIME), text.try_cast("timestamp"))
+    spelled = F.regexp_replace(text, r"(:[0-9.]+[+-][0-9]{2})([0-9]{2})\z", "$1:$2")
+    parsed = F.when(text.rlike(_LOCAL_TIME), spelled.try_cast("timestamp"))
     return F.when(text.isNull(), F.lit("1970-01-01 00:00:00").cast("timestamp")).otherwise(parsed)
 
 

@@ -17,18 +17,25 @@ from gemtrail.functions.currency import RATE_DECIMAL, rate_table
 from gemtrail.operators.staging import UNKNOWN, filter_checkouts
 from gemtrail.session import spread
 
-# Exact money types: price to 4 places, amount, rate; their product fits decimal(38,10).
-PRICE_DECIMAL = T.DecimalType(20, 4)
-AMOUNT_DECIMAL = T.DecimalType(8, 0)
+# Exact money types of price (to 4 places) and amount; their product with a rate fits decimal(38,10).
+# The first pair leaves room for high prices, the second for large amounts.
+PRICE_AND_AMOUNT = [
+    (T.DecimalType(20, 4), T.DecimalType(8, 0)),
+    (T.DecimalType(14, 4), T.DecimalType(14, 0)),
+]
 LINE_TOTAL = T.DecimalType(38, 10)
 
 
 def line_total(price: Column, amount: Column, exact_rate: Column) -> Column:
-    """price rounded to 4 places x amount x rate, exact; NULL without a rate."""
-    total = (
-        price.try_cast(PRICE_DECIMAL) * amount.try_cast(AMOUNT_DECIMAL) * exact_rate.cast(RATE_DECIMAL)
-    )
-    return total.cast(LINE_TOTAL)
+    """price rounded to 4 places x amount x rate, exact; NULL without a rate.
+
+    A total that no decimal holds exactly fails the job instead of leaving the sale out.
+    """
+    rate = exact_rate.cast(RATE_DECIMAL)
+    exact = [(price.try_cast(p) * amount.try_cast(a) * rate).cast(LINE_TOTAL) for p, a in PRICE_AND_AMOUNT]
+    too_large = F.raise_error(F.concat(F.lit("line total out of range: "), price.cast("string"), F.lit(" x "), amount.cast("string")))
+    known = price.isNotNull() & amount.isNotNull() & rate.isNotNull()
+    return F.when(known, F.coalesce(*exact, too_large.cast(LINE_TOTAL)))
 
 
 def sales_lines(

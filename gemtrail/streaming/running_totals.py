@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gemtrail.operators import dimensions as D
 from gemtrail.operators import facts as X
@@ -42,7 +43,9 @@ def _run_totals(totals: DataFrame, work: str) -> DataFrame:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    versions = spark.read.parquet(f"{work}/totals")
+    # events without checkouts leave no file to take the schema from
+    schema = T.StructType([*totals.schema.fields, T.StructField("v", T.IntegerType())])
+    versions = spark.read.schema(schema).parquet(f"{work}/totals")
     newest = versions.agg(F.max("v")).first()[0]
     return versions.where(F.col("v") == newest).drop("v")
 
