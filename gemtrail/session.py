@@ -61,18 +61,6 @@ def constraint_inference_off(spark: SparkSession):
         spark.conf.set(key, previous)
 
 
-@contextmanager
-def distinct_by_case(spark: SparkSession):
-    """Tell column names apart by case while the block runs, then restore the setting."""
-    key = "spark.sql.caseSensitive"
-    previous = spark.conf.get(key, "false")
-    spark.conf.set(key, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, previous)
-
-
 def last_key_wins(spark: SparkSession) -> None:
     """Parse JSON objects that repeat a key, keeping the key's last value (as most JSON readers do)."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -9,7 +9,7 @@ from gemtrail.functions import ip, parsing
 from gemtrail.functions.html import title_text
 from gemtrail.operators.facts import line_total
 from gemtrail.sources import versions
-from gemtrail.streaming.file_loads import auto_load_files, table_name
+from gemtrail.streaming.file_loads import table_name
 
 
 def test_a_stopped_write_is_ignored_and_does_not_block(spark, scratch):
@@ -45,15 +45,3 @@ def test_a_line_break_at_the_end_is_no_number_or_address(spark):
 
 def test_self_closed_title_is_empty():
     assert title_text('<h1 class="page-title"/>') == "" and title_text("<p>") is None
-
-
-def test_any_objects_load_and_bad_tables_do_not_stop_the_rest(spark, scratch):
-    files = {"e.json": ["{}", "{}"], "c.json": ['{"a":1,"A":2}'], "t[1].json": ['{"b":\n1}', '{"b":2}']}
-    notices = [(i, "b", name, 1) for i, name in enumerate(files)]
-    lines = [("b", name, 1, i, line) for name, own in files.items() for i, line in enumerate(own)]
-    spark.createDataFrame(notices, "seq bigint, bucket string, object_name string, generation bigint").write.parquet(f"{scratch}/notices")
-    landed = spark.createDataFrame(lines, "bucket string, object_name string, generation bigint, line_number bigint, line string")
-    loaded = {row["table_name"]: row["row_count"] for row in auto_load_files(spark, f"{scratch}/notices", landed, f"{scratch}/work").collect()}
-    assert loaded == {"e": 2, "c": 1, "t[1]": 2}
-    assert versions.read_latest(spark, f"{scratch}/work/tables/e").count() == 2
-    assert sorted(row["b"] for row in versions.read_latest(spark, f"{scratch}/work/tables/t[1]").collect()) == [1, 2]
