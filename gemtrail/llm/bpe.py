@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import base64
 import codecs
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import regex
@@ -22,6 +23,8 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 BLOCK_CHARS = 1 << 20
 MAX_TRANSITIONS = 500_000
 MAX_WORDS = 250_000
+LEARNED_WORDS = 20_000  # new words encoded at once
+LANE_BYTES = 64  # longer pieces are encoded one by one
 
 Way = tuple[tuple[int, ...], int]  # tokens not yet emitted, trie node of the unfinished token
 
@@ -55,14 +58,14 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.children: dict[tuple[int, int], int] = {}
+        self.children: dict[int, int] = {}
         self.inner: set[int] = set()
         self.ends: dict[int, int] = {}
         for token, rank in ranks.items():
             node = 0
             for byte in token:
                 self.inner.add(node)
-                node = self.children.setdefault((node, byte), len(self.children) + 1)
+                node = self.children.setdefault(node << 8 | byte, len(self.children) + 1)
             self.ends[node] = rank
         self.codes = {rank: rank.to_bytes(4, "little") for rank in self.tokens}
         self.fits: dict[int, bool] = {}
@@ -122,25 +125,31 @@ class Transducer:
         after: list[Way] = []
         done: tuple[int, ...] | None = None
         for held, node in ways:
-            node = self.children.get((node, byte), 0)
-            if node and node in self.inner:
+            node = self.children.get(node << 8 | byte)
+            if node is None:
+                continue
+            if node in self.inner:
                 after.append((held, node))
-            token = self.ends.get(node) if node else None
-            if token is not None and self._allowed(held[-1] if held else emitted, token):
-                done = (*held, token)
+            # only one way to end here is BPE's own, so the search stops at the first
+            if done is None and node in self.ends and self._allowed(held[-1] if held else emitted, self.ends[node]):
+                done = (*held, self.ends[node])
         if done is None:
             raise ValueError("the ranks lack single bytes")
         after.append((done, 0))
-        shortest, agreed = min([held for held, _ in after], key=len), 0
-        for token in shortest:
-            if any([held[agreed] != token for held, _ in after]):
-                break
-            agreed += 1
-        out = shortest[:agreed]
-        emitted = out[-1] if out else emitted
-        if len(shortest) > agreed:
-            emitted = -2  # no way begins right after the last emitted token
-        state = (emitted, tuple((held[agreed:], node) for held, node in after))
+        out: tuple[int, ...] = ()
+        if after[0][0]:
+            shortest, agreed = min([held for held, _ in after], key=len), 0
+            for token in shortest:
+                if any([held[agreed] != token for held, _ in after]):
+                    break
+                agreed += 1
+            if agreed:
+                out = shortest[:agreed]
+                emitted = out[-1]
+                after = [(held[agreed:], node) for held, node in after]
+            if len(shortest) > agreed:
+                emitted = -2  # no way begins right after the last emitted token
+        state = (emitted, tuple(after))
         if state not in self.numbers:
             self.numbers[state] = len(self.states)
             self.states.append(state)
@@ -156,11 +165,9 @@ class Transducer:
         return b"".join([self.codes[token] for token in tokens])
 
     def encode(self, piece: bytes) -> bytes:
+        """Ids of one piece, byte by byte."""
         if piece in self.ranks:
             return self.codes[self.ranks[piece]]
-        if len(self.moves) > MAX_TRANSITIONS:
-            self._forget()
-            self.fits.clear()
         moves, out, state = self.moves, [], 0
         for byte in piece:
             key = state << 8 | byte
@@ -171,16 +178,36 @@ class Transducer:
         out.append(self.last[state])
         return b"".join(out)
 
-
-class _Words(dict):
-    """Ids of words that follow a space, made when first asked for."""
-
-    def __init__(self, encode: Callable[[str], bytes]) -> None:
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.encode(" " + word)
+    def encode_all(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of each piece; those of usual length advance side by side, the longest first."""
+        if len(self.moves) > MAX_TRANSITIONS:
+            self._forget()
+            self.fits.clear()
+        ids = [self.codes[self.ranks[piece]] if piece in self.ranks else b"" for piece in pieces]
+        size = np.array([0 if known else len(piece) for piece, known in zip(pieces, ids, strict=True)], np.int64)
+        for i in np.flatnonzero(size > LANE_BYTES).tolist():
+            ids[i], size[i] = self.encode(pieces[i]), 0
+        order = np.argsort(-size, kind="stable")[: np.count_nonzero(size)]
+        lanes, size = [pieces[i] for i in order.tolist()], size[order]
+        data, first = np.frombuffer(b"".join(lanes), np.uint8).astype(np.int64), np.cumsum(size) - size
+        state, lane, out = np.zeros(len(lanes), np.int64), [], []
+        for step in range(int(size.max(initial=0))):
+            active = int(np.searchsorted(-size, -step, "left"))
+            keys = state[:active] << 8 | data[first[:active] + step]
+            found = [self.moves.get(key) or self._move(key >> 8, key & 255) for key in keys.tolist()]
+            move = np.array(found, np.int64)
+            emits = np.flatnonzero(move & 1)
+            lane.append(emits)
+            out += map(self.emitted.__getitem__, keys[emits].tolist())
+            state[:active] = move >> 1
+        lane.append(np.arange(len(lanes)))
+        out += map(self.last.__getitem__, state.tolist())
+        by_lane = np.argsort(lane := np.concatenate(lane), kind="stable").tolist()
+        stops = np.cumsum(np.bincount(lane, minlength=len(lanes))).tolist()
+        start = 0
+        for i, stop in zip(order.tolist(), stops, strict=True):
+            ids[i] = b"".join([out[at] for at in by_lane[start:stop]])
+            start = stop
         return ids
 
 
@@ -197,23 +224,44 @@ class Codec:
         self.split = regex.compile(split)
         self.cut = regex.compile(r"(?<=\S) ")
         self.gap = regex.compile(r"\s ")
-        self.words = _Words(self._matches)
+        self.words: dict[str, bytes] = {}  # ids of words that follow a space
 
-    def _matches(self, text: str) -> bytes:
-        return b"".join(self.transducer.encode(piece.encode()) for piece in self.split.findall(text))
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of ``words`` to those known."""
+        pieces = [self.split.findall(" " + word) for word in words]
+        ids = iter(self.transducer.encode_all([piece.encode() for own in pieces for piece in own]))
+        for word, own in zip(words, pieces, strict=True):
+            self.words[word] = b"".join(islice(ids, len(own)))
 
     def encode(self, text: str) -> bytes:
-        out = []
-        for block in self._blocks(text):
-            if len(self.words) > MAX_WORDS:
-                self.words.clear()
-            if self.gap.search(block):
-                first, *rest = self.cut.split(block)
-            else:
-                first, *rest = block.split(" ")
-            out.append(self._matches(first))
-            out += map(self.words.__getitem__, rest)
-        return b"".join(out)
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text; words new to the codec are encoded together, about a block of text at a time."""
+        out: list[list[bytes]] = [[] for _ in texts]
+        held: list[tuple[int, list[str]]] = []
+        size = 0
+        for i, text in enumerate(texts):
+            for block in self._blocks(text):
+                held.append((i, self.cut.split(block) if self.gap.search(block) else block.split(" ")))
+                size += len(block)
+                if size > BLOCK_CHARS:
+                    self._encode_held(held, out)
+                    held, size = [], 0
+        self._encode_held(held, out)
+        return [b"".join(parts) for parts in out]
+
+    def _encode_held(self, held: list[tuple[int, list[str]]], out: list[list[bytes]]) -> None:
+        if len(self.words) > MAX_WORDS:
+            self.words.clear()
+        new = list({word for _, words in held for word in words[1:]}.difference(self.words))
+        for start in range(0, len(new), LEARNED_WORDS):
+            self._learn(new[start : start + LEARNED_WORDS])
+        firsts = [self.split.findall(words[0]) for _, words in held]
+        ids = iter(self.transducer.encode_all([piece.encode() for own in firsts for piece in own]))
+        for (i, words), own in zip(held, firsts, strict=True):
+            out[i] += islice(ids, len(own))
+            out[i] += map(self.words.__getitem__, words[1:])
 
     def _blocks(self, text: str) -> Iterator[str]:
         """Runs of about BLOCK_CHARS characters, cut before a space after a visible character."""

@@ -37,7 +37,7 @@ def _with_column(df: DataFrame, source: str, target: str, kind: str, ranks: byte
     def each(batch: pa.RecordBatch) -> dict[str, object]:
         codec = _codec(held.value)
         if encode:
-            made = [codec.encode(value.as_py() or "") for value in batch[source]]
+            made = codec.encode_all([text or "" for text in batch[source].to_pylist()])
         else:
             made = [codec.decode(value.as_py() or b"") for value in batch[source]]
         return {name: batch[name] for name in others} | {target: pa.array(made, pa.binary() if encode else pa.string())}
