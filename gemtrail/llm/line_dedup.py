@@ -2,15 +2,16 @@
 
 The index keeps levelled runs. A run lists line keys in sorted order with the number
 of documents that have the line and the largest doc_id among them. Each new
-batch is merge-joined with the runs, which tells its unseen lines from known
-ones, and is added as a run of level 0. ``fanout`` runs of a level are compacted
-into one run of the next, so that n batches leave about log(n) runs to merge.
+batch is merge-joined with the runs: lines that no run has become a run of level 0, so that a
+key stands in one run only, and what the batch adds to known lines is kept apart. ``fanout``
+runs of a level are compacted into one run of the next, so that n batches leave about log(n) runs.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -53,35 +54,43 @@ class LineRuns:
     def __init__(self, fanout: int = 4) -> None:
         self.fanout = fanout
         self.levels: dict[int, list[DataFrame]] = defaultdict(list)
+        self.repeats: list[DataFrame] = []  # rows of later batches whose keys the runs had
+
+    def _runs(self) -> list[DataFrame]:
+        return [run for level in self.levels.values() for run in level]
 
     def merged(self) -> DataFrame | None:
-        """One row per line key over all runs."""
-        runs = [run for level in self.levels.values() for run in level]
-        return _merge(runs) if runs else None
+        """One row per line key with its counts over all batches; None before the first."""
+        return _merge([*self._runs(), *self.repeats]) if self._runs() else None
+
+    def _told(self, lines: DataFrame) -> DataFrame:
+        """``lines`` with ``known``: true where a run has the key, else null."""
+        runs = self._runs()
+        if not runs:
+            return lines.withColumn("known", F.lit(None).cast("boolean"))
+        keys = reduce(DataFrame.unionByName, [run.select("key") for run in runs]).withColumn("known", F.lit(True))
+        return lines.join(keys.hint("merge"), "key", "left")
 
     def unseen(self, lines: DataFrame) -> DataFrame:
         """The rows of ``lines`` whose key no run has."""
-        for level in self.levels.values():
-            for run in level:
-                lines = lines.join(run.hint("merge"), "key", "left_anti")
-        return lines
+        return self._told(lines).where("known is null").drop("known")
 
     def add(self, lines: DataFrame) -> None:
         """Add a batch of (doc_id, key) rows; a document's lines must all come in one batch."""
         own = lines.distinct().groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc"))
-        self._write(own, 0)
+        told = stored(self._told(own).sortWithinPartitions("key"), "line_runs")
+        self.repeats.append(told.where("known").drop("known"))
+        self._keep(told.where("known is null").drop("known"), 0)
 
-    def _write(self, rows: DataFrame, level: int) -> None:
-        self.levels[level].append(stored(rows.sortWithinPartitions("key"), "line_runs"))
+    def _keep(self, run: DataFrame, level: int) -> None:
+        self.levels[level].append(run)
         if len(self.levels[level]) == self.fanout:
             full = self.levels.pop(level)
-            self._write(_merge(full), level + 1)
+            self._keep(stored(_merge(full).sortWithinPartitions("key"), "line_runs"), level + 1)
 
 
 def _merge(runs: list[DataFrame]) -> DataFrame:
-    rows = runs[0]
-    for run in runs[1:]:
-        rows = rows.unionByName(run)
+    rows = reduce(DataFrame.unionByName, runs)
     return rows.groupBy("key").agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
 
 
