@@ -73,18 +73,19 @@ def balanced_shards(rows: DataFrame, links: DataFrame, shards: int = SHARDS, rou
     total = rows.count()
     small, more = divmod(total, shards)
     blocks = max(1, -(-total // (shards * BLOCK_ROWS)))
-    wanted = number_rows(rows.join(propagate(links, small, shards, rounds), "row", "left"), "shard", blocks)
+    told = stored(rows.join(propagate(links, small, shards, rounds), "row", "left"), "shards")
     size = small + (F.col("shard") < more).cast("int")
-    fits = F.col("shard").isNotNull() & (F.col("place") < size)
-    wanted = stored(wanted.withColumn("fits", fits), "shards")
+    # rows without links want no shard, and as one group they could be nearly all rows
+    wanted = number_rows(told.where("shard is not null"), "shard", blocks)
+    wanted = stored(wanted.withColumn("fits", F.col("place") < size), "shards")
     held = dict(wanted.where("fits").groupBy("shard").count().collect())  # a row per shard
     placed = wanted.where("fits").select(*rows.columns, "shard", F.col("place").cast("long").alias("slot"))
     starts, free = [0], 0
     for shard in range(shards):
         free += small + (shard < more) - held.get(shard, 0)
         starts.append(free)
-    rest = wanted.where("not fits").select(*rows.columns, F.lit(0).alias("all"))
-    rest = number_rows(rest, "all", blocks * shards).drop("all")
+    rest = told.where("shard is null").select(*rows.columns).unionByName(wanted.where("not fits").select(*rows.columns))
+    rest = number_rows(rest.withColumn("all", F.lit(0)), "all", blocks * shards).drop("all")
     # the last shard whose free places start at or before this one
     starts_at = F.array(*map(F.lit, starts[:-1]))
     shard = F.size(F.filter(starts_at, lambda x: x <= F.col("place"))) - 1
