@@ -127,6 +127,9 @@ FACT_COLUMNS = [
 ]
 
 
+COPIES_AT_ONCE = 1_000  # copies of a fact row made from one array
+
+
 def product_option_tuples(checkouts: DataFrame) -> DataFrame:
     """Distinct option tuples per product over all staged checkouts.
 
@@ -143,22 +146,18 @@ def _key_counts(dim: DataFrame, key: str, alias: str) -> DataFrame:
     return dim.groupBy(F.col(key).alias(alias)).agg(F.count(F.lit(1)).alias(f"n_{alias}"))
 
 
-def fact_order(
+def _fact_rows(
     checkouts: DataFrame,
     dim_product_df: DataFrame,
     dim_location_df: DataFrame,
     dim_device_df: DataFrame,
     dim_user_df: DataFrame,
 ) -> DataFrame:
-    """The order fact: each staged checkout repeated per matching dimension row and option tuple.
+    """The fact columns of each staged checkout, with ``copies``: how often its dimension rows repeat it.
 
-    Instead of joining the four non-unique dimensions row by row, each is
-    reduced to a count per key, and the checkout is replicated by the product
-    of those counts.  The option tuples are de-duplicated per product before
-    the join, which is what the model's final DISTINCT achieves (every row
-    already carries its own random key).
+    Each non-unique dimension is reduced to a count per key, so a join never multiplies rows.
     """
-    base = spread(checkouts).select(
+    rows = spread(checkouts).select(
         F.col("product_id").alias("product_key"),
         F.col("user_id_db").alias("user_key"),
         F.col("ip").alias("location_key"),
@@ -168,23 +167,52 @@ def fact_order(
         "utm_medium", "show_recommendation", "is_paypal", "key_search", "price", "currency",
         "amount",
     )
-    counts = [
-        (_key_counts(dim_product_df, "product_id", "product_key"), "product_key"),
-        (_key_counts(dim_location_df, "ip", "location_key"), "location_key"),
-        (_key_counts(dim_device_df, "device_id", "device_key"), "device_key"),
-        (_key_counts(dim_user_df, "user_id", "user_key"), "user_key"),
-    ]
-    joined = base
-    for table, key in counts:
-        joined = joined.join(table, key, "left")
+    copies = F.lit(1).cast("bigint")
+    for dim, column, key in [
+        (dim_product_df, "product_id", "product_key"), (dim_location_df, "ip", "location_key"),
+        (dim_device_df, "device_id", "device_key"), (dim_user_df, "user_id", "user_key"),
+    ]:
+        rows = rows.join(_key_counts(dim, column, key), key, "left")
+        copies = copies * F.coalesce(F.col(f"n_{key}"), F.lit(1))
+    return rows.withColumn("copies", copies)
+
+
+def _repeat(rows: DataFrame) -> DataFrame:
+    """Each row ``copies`` times, in blocks of COPIES_AT_ONCE, so that no task builds one array of all copies."""
+    blocks = F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("copies") - 1) / COPIES_AT_ONCE))
+    dealt = rows.withColumn("_block", F.explode(blocks))
+    left = F.least(F.col("copies") - F.col("_block") * COPIES_AT_ONCE, F.lit(COPIES_AT_ONCE).cast("bigint"))
+    return dealt.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), left)))
+
+
+def fact_order(
+    checkouts: DataFrame,
+    dim_product_df: DataFrame,
+    dim_location_df: DataFrame,
+    dim_device_df: DataFrame,
+    dim_user_df: DataFrame,
+) -> DataFrame:
+    """The order fact: each staged checkout repeated per matching dimension row and option tuple.
+
+    The option tuples are de-duplicated per product before the join, which is
+    what the model's final DISTINCT achieves (every row already carries its
+    own random key).
+    """
+    rows = _fact_rows(checkouts, dim_product_df, dim_location_df, dim_device_df, dim_user_df)
     tuples = product_option_tuples(checkouts).withColumnRenamed("product_id", "product_key")
-    with_options = joined.join(tuples, "product_key", "left")
-    copies = F.greatest(F.lit(1), F.coalesce(F.col("n_product_key"), F.lit(1)))
-    for alias in ("location_key", "device_key", "user_key"):
-        copies = copies * F.greatest(F.lit(1), F.coalesce(F.col(f"n_{alias}"), F.lit(1)))
-    replicated = with_options.withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), copies.cast("int")))
-    )
-    return replicated.select(F.expr("uuid()").alias("order_line_key"), *FACT_COLUMNS[1:])
+    repeated = _repeat(rows.join(tuples, "product_key", "left"))
+    return repeated.select(F.expr("uuid()").alias("order_line_key"), *FACT_COLUMNS[1:])
 
 
+def fact_row_counts(
+    checkouts: DataFrame,
+    dim_product_df: DataFrame,
+    dim_location_df: DataFrame,
+    dim_device_df: DataFrame,
+    dim_user_df: DataFrame,
+) -> DataFrame:
+    """(price, currency, amount, rows): how many rows of the order fact each staged checkout gives."""
+    rows = _fact_rows(checkouts, dim_product_df, dim_location_df, dim_device_df, dim_user_df)
+    tuples = _key_counts(product_option_tuples(checkouts), "product_id", "product_key").withColumnRenamed("n_product_key", "tuples")
+    counted = rows.join(tuples, "product_key", "left")
+    return counted.select("price", "currency", "amount", (F.col("copies") * F.coalesce("tuples", F.lit(1))).alias("rows"))

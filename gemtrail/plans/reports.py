@@ -348,18 +348,19 @@ def report_reconciliation(
 
 
 def fact_inflation_audit(
-    checkouts: DataFrame, fact: DataFrame, lines: DataFrame, rates: DataFrame
+    checkouts: DataFrame, fact_counts: DataFrame, lines: DataFrame, rates: DataFrame
 ) -> DataFrame:
     """One row comparing the order fact's rows and revenue with the sales lines.
 
-    The fact, the checkouts and the lines are each aggregated once, in a
-    single pass, to one row.
+    ``fact_counts`` says how many fact rows each checkout gives
+    (``facts.fact_row_counts``), so the fact itself is never built: n rows of
+    a checkout earn what one row of n times its amount would.
     """
     spark = lines.sparkSession
-    priced = fact.join(F.broadcast(rates.select("currency", "usd_rate_exact")), "currency", "left")
+    priced = fact_counts.join(F.broadcast(rates.select("currency", "usd_rate_exact")), "currency", "left")
     fact_row = priced.agg(
-        F.count(F.lit(1)).alias("rows"),
-        money(F.sum(line_total(F.col("price"), F.col("amount"), F.col("usd_rate_exact")))).alias("usd"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        money(F.sum(line_total(F.col("price"), F.col("amount") * F.col("rows"), F.col("usd_rate_exact")))).alias("usd"),
     ).first()
     checkout_rows = checkouts.agg(F.count(F.lit(1))).first()[0]
     lines_row = lines.agg(F.count(F.lit(1)).alias("rows"), money(F.sum("line_total")).alias("usd")).first()

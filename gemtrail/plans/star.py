@@ -173,11 +173,11 @@ def report_reconciliation_at(spark: SparkSession, root: str) -> DataFrame:
 def fact_inflation_audit_at(spark: SparkSession, root: str) -> DataFrame:
     raw = events(spark, root)
     checkouts = S.stg_raw(raw)
-    fact = X.fact_order(
+    counts = X.fact_row_counts(
         checkouts,
         D.dim_product(checkouts, stg_product_name_at(spark, root)),
         D.dim_location(checkouts, stg_location_at(spark, root)),
         D.dim_device(checkouts),
         D.dim_user(checkouts),
     )
-    return R.fact_inflation_audit(checkouts, fact, X.sales_lines(raw), rate_table(spark))
+    return R.fact_inflation_audit(checkouts, counts, X.sales_lines(raw), rate_table(spark))

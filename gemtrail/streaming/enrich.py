@@ -31,7 +31,7 @@ def enrich_batch(cache: DataFrame, geo_v4: DataFrame, geo_v6: DataFrame, work: s
 
 def stream_enrich_ips(
     spark: SparkSession, events_path: str, cache: DataFrame, geo_v4: DataFrame, geo_v6: DataFrame,
-    work: str, files_per_batch: int = 1,
+    work: str, files_per_batch: int = 100,
 ) -> DataFrame:
     """Extend the cache with each newly seen event address, resolved once, as events stream in.
 

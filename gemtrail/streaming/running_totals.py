@@ -59,7 +59,7 @@ def _measures():
 
 
 def stream_revenue_by_product(
-    spark: SparkSession, events_path: str, names: DataFrame, work: str, files_per_batch: int = 1
+    spark: SparkSession, events_path: str, names: DataFrame, work: str, files_per_batch: int = 100
 ) -> DataFrame:
     """Revenue per product name over everything streamed so far; equals the batch report.
 
@@ -92,7 +92,7 @@ def stream_revenue_by_product(
     )
 
 
-def stream_sales_by_month(spark: SparkSession, events_path: str, work: str, files_per_batch: int = 1) -> DataFrame:
+def stream_sales_by_month(spark: SparkSession, events_path: str, work: str, files_per_batch: int = 100) -> DataFrame:
     """US dollar sales per month over everything streamed so far; equals the batch report."""
     checkouts = _checkout_stream(spark, events_path, files_per_batch)
     lines = X.sales_lines(checkouts, dedupe=False)

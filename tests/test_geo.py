@@ -121,6 +121,15 @@ def test_cache_snapshots_and_merge_law(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, L.merge_ip_cache(rows).collect()))
 
 
+def test_snapshot_larger_than_a_variant(spark):
+    n = 1_000_000
+    record = """concat('"', i, '": {"country_code": "DE", "city_name": "', repeat('x', 180), '"}')"""
+    body = f"concat('{{', array_join(transform(sequence(1, {n}), i -> {record}), ','), '}}') AS body"
+    snapshot = spark.range(1).selectExpr("id AS snapshot_id", "timestamp'2020-01-01' AS written_at", body)
+    rows = L.ip_cache_rows(snapshot)
+    assert rows.where("country_code = 'DE'").count() == n
+
+
 def test_coverage_counts(spark):
     cache = spark.createDataFrame([("10.0.0.1",)], "ip string").select(
         "ip", *[F.lit("-").alias(c) for c in ["country_code", "country_name", "region_name", "city_name",

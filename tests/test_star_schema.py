@@ -185,3 +185,10 @@ def test_unpriced_groups_rank_and_share_as_zero(spark):
         ("One", Decimal("10.00"), 0), ("Three", Decimal("0.00"), 0), ("Two", Decimal("0.00"), 1)]
     shares = {r.country_name: r.share for r in R.sales_by_country(lines, D.dim_location(checkouts, S.stg_location(locations))).collect()}
     assert shares == {"A": 1.0, "B": 0.0, "C": 0.0}
+
+
+def test_many_copies_of_a_fact_row_are_made_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(X, "COPIES_AT_ONCE", 4)
+    rows = spark.createDataFrame([("a", 1), ("b", 4), ("c", 5), ("d", 11)], "name string, copies bigint")
+    got = {r["name"]: r["count"] for r in X._repeat(rows).groupBy("name").count().collect()}
+    assert got == {"a": 1, "b": 4, "c": 5, "d": 11}

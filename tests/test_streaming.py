@@ -14,6 +14,7 @@ from gemtrail.operators import geo as G
 from gemtrail.operators import staging as S
 from gemtrail.plans import reports as R
 from gemtrail.session import read_table
+from gemtrail.sources.versions import read_latest
 from gemtrail.streaming import enrich, file_loads, running_totals
 
 
@@ -37,12 +38,12 @@ def test_running_totals_equal_batch_reports_across_a_restart(spark, sf0001, scra
     os.makedirs(source)
     for p in range(2):
         os.rename(f"{scratch}/parts/part={p:03d}", f"{source}/part={p:03d}")
-    running_totals.stream_sales_by_month(spark, source, f"{scratch}/m")
-    running_totals.stream_revenue_by_product(spark, source, names, f"{scratch}/p")
+    running_totals.stream_sales_by_month(spark, source, f"{scratch}/m", files_per_batch=1)
+    running_totals.stream_revenue_by_product(spark, source, names, f"{scratch}/p", files_per_batch=1)
     for p in range(2, 4):
         os.rename(f"{scratch}/parts/part={p:03d}", f"{source}/part={p:03d}")
-    by_month = running_totals.stream_sales_by_month(spark, source, f"{scratch}/m")
-    by_product = running_totals.stream_revenue_by_product(spark, source, names, f"{scratch}/p")
+    by_month = running_totals.stream_sales_by_month(spark, source, f"{scratch}/m", files_per_batch=1)
+    by_product = running_totals.stream_revenue_by_product(spark, source, names, f"{scratch}/p", files_per_batch=1)
     lines = X.sales_lines(events)
     assert _rows(by_month) == _rows(R.sales_by_month(lines))
     dim = D.dim_product(S.stg_raw(events), S.stg_product_name(names))
@@ -54,11 +55,11 @@ def test_stream_enrichment_equals_batch(spark, sf0001, scratch):
     _split(spark, events, f"{scratch}/events", 3)
     cache = read_table(spark, sf0001, "ip_locations")
     v4, v6 = read_table(spark, sf0001, "geo_ranges_v4"), read_table(spark, sf0001, "geo_ranges_v6")
-    streamed = enrich.stream_enrich_ips(spark, f"{scratch}/events", cache, v4, v6, f"{scratch}/work")
+    streamed = enrich.stream_enrich_ips(spark, f"{scratch}/events", cache, v4, v6, f"{scratch}/work", files_per_batch=1)
     assert streamed.count() == streamed.select("ip").distinct().count()
     assert _rows(streamed) == _rows(G.enrich_ip_locations(events, cache, v4, v6))
     # a rerun over the same input adds nothing
-    again = enrich.stream_enrich_ips(spark, f"{scratch}/events", cache, v4, v6, f"{scratch}/work")
+    again = enrich.stream_enrich_ips(spark, f"{scratch}/events", cache, v4, v6, f"{scratch}/work", files_per_batch=1)
     assert _rows(again) == _rows(streamed)
 
 
@@ -82,8 +83,6 @@ def test_auto_load_replaces_tables_in_seq_order(spark, scratch):
     out = file_loads.auto_load_files(spark, f"{scratch}/notices", lines, f"{scratch}/work")
     got = {r.table_name: (r.object_name, r.seq, r.row_count, r.columns) for r in out.collect()}
     assert got == {"t": ("b/t.json", 2, 1, ["z"]), "u": ("d/u.ndjson", 0, 1, ["k"])}
-    from gemtrail.sources.versions import read_latest
-
     assert read_latest(spark, f"{scratch}/work/tables/t").columns == ["z"]
     failed = {r.object_name for r in file_loads.failed_loads(spark, f"{scratch}/work").collect()}
     assert failed == {"c/t.json", "e/missing.part"}
@@ -104,11 +103,23 @@ def test_append_stream_replaces_reuploaded_objects(spark, scratch):
     notices = [(10, "b", "exports/d/a.ndjson", 1, t), (30, "b", "exports/d/c.ndjson", 1, t),
                (20, "b", "exports/d/a.ndjson", 2, t), (5, "b", "misc/readme", 1, t)]
     _notices(spark, notices[:2], f"{scratch}/notices")
-    file_loads.stream_append_events(spark, f"{scratch}/notices", lines, f"{scratch}/work", budget=0)
+    file_loads.stream_append_events(spark, f"{scratch}/notices", lines, f"{scratch}/work", budget=0, files_per_batch=1)
     _notices(spark, notices[2:], f"{scratch}/more")
     os.rename(f"{scratch}/more/n=000", f"{scratch}/notices/n=100")
     os.rename(f"{scratch}/more/n=001", f"{scratch}/notices/n=101")
-    out = file_loads.stream_append_events(spark, f"{scratch}/notices", lines, f"{scratch}/work", budget=0)
+    out = file_loads.stream_append_events(spark, f"{scratch}/notices", lines, f"{scratch}/work", budget=0, files_per_batch=1)
     got = sorted((r.object_name, r.generation, r.line_number, r.amount) for r in out.collect())
     # c.ndjson is over its budget of 0 bad lines; a.ndjson holds only its newer generation
     assert got == [("exports/d/a.ndjson", 2, 1, 3)]
+
+
+def test_auto_load_takes_empty_objects_and_line_breaks(spark, scratch):
+    t = datetime.datetime(2021, 1, 1)
+    lines = spark.createDataFrame([
+        ("b", "none.json", 1, 1, "{}"), ("b", "none.json", 1, 2, "{}"),
+        ("b", "t[1].json", 1, 1, '{"x":\n 1}'), ("b", "t[1].json", 1, 2, '{"x": 2}'),
+    ], "bucket string, object_name string, generation bigint, line_number bigint, line string")
+    _notices(spark, [(1, "b", "none.json", 1, t), (2, "b", "t[1].json", 1, t)], f"{scratch}/notices")
+    file_loads.auto_load_files(spark, f"{scratch}/notices", lines, f"{scratch}/work")
+    assert read_latest(spark, f"{scratch}/work/tables/none").count() == 2
+    assert _rows(read_latest(spark, f"{scratch}/work/tables/t[1]")) == [(1,), (2,)]

@@ -79,10 +79,11 @@ def test_duplicate_audit_counts_copies_and_versions(spark):
 def test_fact_inflation_matches_the_scenario(spark):
     raw, names, locations = scenario(spark)
     checkouts = S.stg_raw(raw)
-    fact = X.fact_order(
-        checkouts, D.dim_product(checkouts, S.stg_product_name(names)),
-        D.dim_location(checkouts, S.stg_location(locations)), D.dim_device(checkouts), D.dim_user(checkouts))
-    row = R.fact_inflation_audit(checkouts, fact, X.sales_lines(raw), rate_table(spark)).first()
+    dims = (D.dim_product(checkouts, S.stg_product_name(names)), D.dim_location(checkouts, S.stg_location(locations)),
+            D.dim_device(checkouts), D.dim_user(checkouts))
+    counts = X.fact_row_counts(checkouts, *dims)
+    assert X.fact_order(checkouts, *dims).count() == 11
+    row = R.fact_inflation_audit(checkouts, counts, X.sales_lines(raw), rate_table(spark)).first()
     assert (row.checkout_rows, row.fact_rows, row.sales_rows) == (4, 11, 4)
     assert (row.fact_usd, row.sales_usd, row.inflation) == (Decimal("2250.00"), Decimal("600.00"), 11 / 4)
 
