@@ -38,8 +38,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """A sample in which rare sources, languages and topics weigh more than in the whole."""
-    return mix_sources(docs).where("mix_kept").select(*docs.columns)
+    """A mixture in which rare sources, languages and topics weigh more; some of their documents occur repeatedly."""
+    mixed = mix_sources(docs).where("mix_kept")
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("mix_copies").cast("int")))
+    return mixed.select(*docs.columns, copies.alias("_copy")).drop("_copy")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

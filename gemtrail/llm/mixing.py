@@ -1,8 +1,8 @@
 """Mixing sources to target weights by iterative proportional fitting.
 
 Documents are summed into cells of source, language and topic. Raking scales the cells' tokens
-until each of the three marginals has its target shares; a document is then
-kept with a probability in proportion to its cell's scale.
+until each of the three marginals has its target shares. A token budget turns the scales into
+expected copies: documents of a cell below 1 are thinned out, those of a cell above 1 repeat.
 """
 
 from __future__ import annotations
@@ -62,31 +62,36 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     return fitted.drop(*(f"{margin}_share" for margin in targets))
 
 
-def mix_sources(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 0) -> DataFrame:
-    """``docs`` with mix_tokens, mix_topic, mix_probability and mix_kept.
+def mix_sources(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 0, budget: int | None = None) -> DataFrame:
+    """``docs`` with mix_tokens, mix_topic, mix_expected, mix_copies, mix_probability and mix_kept.
 
-    Source and language come from their columns, the topic from the text's form; nulls count as a value of
-    their own. ``targets`` gives (value, share) per marginal, by default ``flattened_targets``. The cell
-    that is rarest against its weight is kept whole, so that the kept tokens are expected to meet all targets. A document's luck
-    depends on its doc_id (or text, without one) and ``seed`` alone. Texts without tokens have their cell's
-    probability, or 1 in a cell without tokens. Columns of these names are replaced.
+    Source and language come from their columns, the topic from the text's form. Nulls count as a value of their own. ``targets`` gives (value, share) per marginal, by default
+    ``flattened_targets``. The mixture is expected to meet all targets with ``budget`` tokens, by default as many
+    as ``docs`` has. mix_expected is how often a document should occur in it; mix_copies is the whole part of that
+    and one more by luck for the rest. mix_probability is the chance of one copy or more, and mix_kept says if there is
+    one. A document's luck depends on its doc_id (or text, without one) and ``seed`` alone. Texts without tokens are
+    treated as their cell is, or occur once in a cell without tokens. Columns of these names are replaced.
     """
+    own = docs.drop("mix_tokens", "mix_topic", "mix_expected", "mix_copies", "mix_probability", "mix_kept")
     keys = {"_source": F.col("source"), "_lang": F.col("lang"), "mix_topic": text_form(F.coalesce("text", F.lit("")))}
-    own = docs.drop("mix_tokens", "mix_topic", "mix_probability", "mix_kept")
     keyed = own.withColumns({k: F.coalesce(v.cast("string"), F.lit("")) for k, v in keys.items()} | {"mix_tokens": count_tokens(F.col("text"))})
     names = [F.col(key).alias(margin) for key, margin in zip(keys, MARGINS, strict=True)]
     cells = stored(keyed.groupBy(*names).agg(F.sum("mix_tokens").alias("tokens")), "mixing")
     raked = rake(cells, targets or {margin: flattened_targets(cells, margin) for margin in MARGINS})
-    scale = raked.withColumn("scale", F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")))
-    most = scale.agg(F.max("scale")).first()[0] or 1.0
-    chances = scale.select(*(F.col(m).alias(k) for k, m in zip(keys, MARGINS, strict=True)), F.coalesce(F.col("scale") / most, F.lit(1.0)).alias("mix_probability"))
+    tokens, weight = raked.agg(F.sum("tokens"), F.sum("weight")).first()
+    per_weight = (tokens if budget is None else budget) / weight if weight else 0.0
+    expected = F.when(F.col("tokens") > 0, F.col("weight") * per_weight / F.col("tokens")).otherwise(1.0)
+    rates = raked.select(*(F.col(m).alias(k) for k, m in zip(keys, MARGINS, strict=True)), expected.alias("mix_expected"))
     own_key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
     luck = F.pmod(F.xxhash64(own_key, F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    joined = keyed.join(chances, list(keys)).drop("_source", "_lang")
-    return joined.withColumn("mix_kept", luck < F.col("mix_probability"))
+    whole = F.floor("mix_expected")
+    joined = keyed.join(rates, list(keys)).drop("_source", "_lang")
+    copied = joined.withColumn("mix_copies", whole + (luck < F.col("mix_expected") - whole).cast("long"))
+    return copied.withColumns({"mix_probability": F.least("mix_expected", F.lit(1.0)), "mix_kept": F.col("mix_copies") > 0})
 
 
 def raked_mixture_at(spark: SparkSession, root: str) -> DataFrame:
-    """The calibrated probability of every document, and which ones the mixture keeps."""
-    mixed = mix_sources(read_table(spark, root, "documents").select("doc_id", "text", "source", "lang"))
-    return mixed.select("doc_id", "source", "lang", "mix_topic", "mix_tokens", "mix_probability", "mix_kept")
+    """How often every document should occur in the mixture, and how often it does."""
+    docs = read_table(spark, root, "documents")
+    mixed = mix_sources(docs.select("doc_id", "text", "source", "lang"))
+    return mixed.select("doc_id", "source", "lang", "mix_topic", "mix_tokens", "mix_expected", "mix_copies", "mix_probability", "mix_kept")

@@ -50,3 +50,15 @@ def test_mixture_keeps_every_row_once(spark):
     kept = Counter(row["source"] for row in got if row["mix_kept"])
     assert kept["small"] > 80 and kept["big"] < 290
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_a_tiny_cell_does_not_thin_out_the_others(spark):
+    rows = [(i, f"word word word {i}" * 50, f"s{i % 4}", "en", "t") for i in range(2000)]
+    docs = spark.createDataFrame([*rows, (9999, "five words of new source", "new", "en", "t")], "doc_id long, text string, source string, lang string, topic string")
+    got = mix_sources(docs).collect()
+    assert sum(row["mix_kept"] for row in got) > 0.95 * len(got)
+    assert next(row["mix_copies"] for row in got if row["source"] == "new") >= 1
+    tokens = sum(row["mix_tokens"] for row in got)
+    assert sum(row["mix_copies"] * row["mix_tokens"] for row in got) == pytest.approx(tokens, rel=0.05)
+    twice = mix_sources(docs, budget=2 * tokens).collect()
+    assert sum(row["mix_copies"] * row["mix_tokens"] for row in twice) == pytest.approx(2 * tokens, rel=0.05)
