@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gemtrail.llm.tables import stored
+from gemtrail.llm.topics import with_topics
 from gemtrail.session import read_table
 
 MARGINS = ("source", "lang", "topic")
@@ -22,11 +23,6 @@ MAX_ROUNDS = 12
 SWEEPS = 3  # sweeps over the marginals in a round, between two looks at the error
 
 
-def text_form(text: Column) -> Column:
-    """A coarse topic for tables that have none: table, record (one line) or prose."""
-    return F.when(F.contains(text, F.lit(" | ")), "table").when(F.contains(text, F.lit("\n")), "prose").otherwise("record")
-
-
 def count_tokens(text: Column) -> Column:
     """Space-separated parts of a text, close to its word count; 0 without text."""
     spaces = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
@@ -65,7 +61,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 def mix_sources(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 0, budget: int | None = None) -> DataFrame:
     """``docs`` with mix_tokens, mix_topic, mix_expected, mix_copies, mix_probability and mix_kept.
 
-    Source and language come from their columns, the topic from the text's form. Nulls count as a value of their own. ``targets`` gives (value, share) per marginal, by default
+    Source, language and topic come from their columns; without a ``topic`` column, topics are clusters of the texts'
+    words. Nulls count as a value of their own. ``targets`` gives (value, share) per marginal, by default
     ``flattened_targets``. The mixture is expected to meet all targets with ``budget`` tokens, by default as many
     as ``docs`` has. mix_expected is how often a document should occur in it; mix_copies is the whole part of that
     and one more by luck for the rest. mix_probability is the chance of one copy or more, and mix_kept says if there is
@@ -73,7 +70,8 @@ def mix_sources(docs: DataFrame, targets: dict[str, DataFrame] | None = None, se
     treated as their cell is, or occur once in a cell without tokens. Columns of these names are replaced.
     """
     own = docs.drop("mix_tokens", "mix_topic", "mix_expected", "mix_copies", "mix_probability", "mix_kept")
-    keys = {"_source": F.col("source"), "_lang": F.col("lang"), "mix_topic": text_form(F.coalesce("text", F.lit("")))}
+    own = own.withColumn("mix_topic", F.col("topic")) if "topic" in own.columns else with_topics(own, "mix_topic")
+    keys = {"_source": F.col("source"), "_lang": F.col("lang"), "mix_topic": F.col("mix_topic")}
     keyed = own.withColumns({k: F.coalesce(v.cast("string"), F.lit("")) for k, v in keys.items()} | {"mix_tokens": count_tokens(F.col("text"))})
     names = [F.col(key).alias(margin) for key, margin in zip(keys, MARGINS, strict=True)]
     cells = stored(keyed.groupBy(*names).agg(F.sum("mix_tokens").alias("tokens")), "mixing")
@@ -93,5 +91,5 @@ def mix_sources(docs: DataFrame, targets: dict[str, DataFrame] | None = None, se
 def raked_mixture_at(spark: SparkSession, root: str) -> DataFrame:
     """How often every document should occur in the mixture, and how often it does."""
     docs = read_table(spark, root, "documents")
-    mixed = mix_sources(docs.select("doc_id", "text", "source", "lang"))
+    mixed = mix_sources(docs.select("doc_id", "text", "source", "lang", *(name for name in docs.columns if name == "topic")))
     return mixed.select("doc_id", "source", "lang", "mix_topic", "mix_tokens", "mix_expected", "mix_copies", "mix_probability", "mix_kept")

@@ -62,3 +62,16 @@ def test_a_tiny_cell_does_not_thin_out_the_others(spark):
     assert sum(row["mix_copies"] * row["mix_tokens"] for row in got) == pytest.approx(tokens, rel=0.05)
     twice = mix_sources(docs, budget=2 * tokens).collect()
     assert sum(row["mix_copies"] * row["mix_tokens"] for row in twice) == pytest.approx(2 * tokens, rel=0.05)
+
+
+def test_topics_follow_the_words_or_the_topic_column(spark):
+    pick = random.Random(5)
+    common = "the of and to in is that for it as was with be by on".split()
+    subjects = [[f"{name}{i}" for i in range(40)] for name in ("star", "soup", "law")]
+    texts = [" ".join(pick.choice(subjects[i % 3] if pick.random() < 0.5 else common) for _ in range(120)) for i in range(300)]
+    docs = spark.createDataFrame([(i, text, "s", "en") for i, text in enumerate([*texts, None])], "doc_id long, text string, source string, lang string")
+    got = {row["doc_id"]: row["mix_topic"] for row in mix_sources(docs).collect()}
+    found = [{got[i] for i in range(k, 300, 3)} for k in range(3)]
+    assert got[300] == "" and not (found[0] & found[1] or found[0] & found[2] or found[1] & found[2])
+    named = mix_sources(docs.withColumn("topic", F.col("doc_id") % 2)).collect()
+    assert all(row["mix_topic"] == str(row["doc_id"] % 2) for row in named)
