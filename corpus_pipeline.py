@@ -32,9 +32,15 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    gone = near_duplicate_groups(docs).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+    """One document of each group of near duplicates: the one with the smallest doc_id.
+
+    Rows are told apart by a number of their own, as a doc_id can be missing or repeated.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus_pipeline")
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("_row")).select("_row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
