@@ -11,11 +11,25 @@ from gemtrail.llm.words import Words, join_hashes
 BUCKETS = 1 << 17
 AFFIX_BYTES = 4
 GRAM_BYTES = 3
-MAX_GRAMS = 24  # n-grams looked at in one word; its affixes and the whole word always count
+MAX_GRAMS = 24  # n-grams in one position of the chain; a word with more takes several
+
+
+def cut_words(words: Words) -> Words:
+    """``words`` with long ones cut into successive pieces, so that each of their n-grams is in exactly one.
+
+    Scripts without spaces have whole sentences in a word.
+    """
+    size = words.end - words.start
+    n = np.maximum(1, -(-(size - GRAM_BYTES + 1) // MAX_GRAMS))
+    ends = np.concatenate([[0], np.cumsum(n)])
+    word = np.repeat(np.arange(len(size)), n)
+    start = words.start[word] + MAX_GRAMS * (np.arange(ends[-1]) - ends[word])
+    end = np.minimum(start + MAX_GRAMS + GRAM_BYTES - 1, words.end[word])
+    return Words(words.data, start, end, words.text[word], ends[words.bounds], words.byte_bounds)
 
 
 def word_features(words: Words, at: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Hashed features of the words at ``at``: the word itself, its affixes and its byte n-grams; BUCKETS means none."""
+    """Hashed features of the words at ``at``, cut by ``cut_words``: the word itself, its affixes and its byte n-grams; BUCKETS means none."""
     start, end = words.start[at], words.end[at]
     size = end - start
     found = [hashes[at]]
@@ -24,7 +38,7 @@ def word_features(words: Words, at: np.ndarray, hashes: np.ndarray) -> np.ndarra
         found.append(named(k, words.load(start, np.minimum(size, k))))
         found.append(named(10 + k, words.load(end - np.minimum(size, k), np.minimum(size, k))))
     out = [(x % np.uint64(BUCKETS)).astype(np.int32) for x in found]
-    for i in range(min(MAX_GRAMS, int(size.max(initial=0)) - GRAM_BYTES + 1)):
+    for i in range(int(size.max(initial=0)) - GRAM_BYTES + 1):
         there = size >= i + GRAM_BYTES
         gram = np.full(len(at), BUCKETS, np.int32)
         gram[there] = named(20, words.load(start[there] + i, GRAM_BYTES)) % np.uint64(BUCKETS)

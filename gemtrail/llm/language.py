@@ -40,7 +40,7 @@ def fit_languages(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE) -> crf
     labels = sorted(counts)
     if not rows.num_rows:
         return None
-    words = words_of(rows["text"].chunk(0), lower=True)
+    words = crf.cut_words(words_of(rows["text"].chunk(0), lower=True))
     hashes = words.hashes()
     _, first, word = np.unique(hashes, return_index=True, return_inverse=True)
     own = np.searchsorted(labels, rows["lang"].to_pylist())
@@ -78,7 +78,7 @@ def predict_languages(docs: DataFrame, field: crf.LanguageField | None) -> DataF
 
 def _label_shares(column: pa.Array, field: crf.LanguageField) -> np.ndarray:
     """Per text, the mean label probabilities of its words."""
-    words = words_of(column, lower=True)
+    words = crf.cut_words(words_of(column, lower=True))
     hashes = words.hashes()
     _, first, word = np.unique(hashes, return_index=True, return_inverse=True)
     emitted = field.emissions(crf.word_features(words, first, hashes))[word]

@@ -1,4 +1,7 @@
+import random
+
 from corpus_pipeline import remove_near_duplicates
+from gemtrail.llm.language import fit_languages, predict_languages
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -9,3 +12,14 @@ def test_near_duplicates_go_by_row(spark):
     rows += [(9, copy + " more", "en"), (9, "another text of its own", "en")]
     got = remove_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
     assert sorted(map(tuple, got), key=str) == sorted([rows[0], rows[2], rows[3], rows[5]], key=str)
+
+
+def test_all_of_a_text_without_spaces_counts(spark):
+    # made-up texts without spaces: both languages start and end alike
+    pick = random.Random(1)
+    letters = {"a": [chr(0x4E00 + i) for i in range(40)], "b": [chr(0x5E00 + i) for i in range(40)]}
+    start = [chr(0x3042 + i) for i in range(20)]
+    text = lambda lang: "".join(pick.choices(start, k=10) + pick.choices(letters[lang], k=80) + pick.choices(start, k=3))
+    docs = spark.createDataFrame([(i, text("ab"[i % 2]), "ab"[i % 2]) for i in range(300)], SCHEMA)
+    got = predict_languages(docs.where("doc_id >= 200"), fit_languages(docs.where("doc_id < 200"))).collect()
+    assert sum(row["lang_pred"] == row["lang"] for row in got) >= 98
