@@ -17,12 +17,20 @@ from gemtrail.llm.tables import stored
 from gemtrail.llm.tokenize import encode_texts, read_rank_file
 from gemtrail.session import read_table
 
+CLEAR = 0.9  # share of a text's words in a language from which it overrides ``lang``
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a language that can be told; a missing ``lang`` is filled in with it."""
+    """Documents with letters; ``lang`` is what the text says where that is clear or ``lang`` is missing.
+
+    Without any ``lang`` to learn from, it stays as it is.
+    """
     field = fit_languages(docs.where(~held_out(F.col("doc_id"))))
+    if field is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     told = predict_languages(docs, field).where(F.col("lang_pred") != UNDETERMINED)
-    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    lang = F.when(F.col("score") >= CLEAR, F.col("lang_pred")).otherwise(F.coalesce("lang", "lang_pred"))
+    return told.withColumn("lang", lang).select(*docs.columns)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
