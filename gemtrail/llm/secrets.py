@@ -1,8 +1,8 @@
 """Secrets in whole texts, told apart by how widely the corpus copies them.
 
 Assigned values, access keys and long hexadecimal runs are always reported. Other key-like
-strings are candidates: the corpus decides. A string that many owners have
-is a copied example; one that few owners have looks like a live credential and is reported too.
+strings are candidates: the corpus decides. A string that many owners or very many
+documents have is a copied example; any other looks like a live credential and is reported too.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 MIN_ASSIGNED = 8
 MAX_OWNERS = 2  # a string that more owners have is a copied example
+MAX_REPOSITORIES = 1_000  # and so is one that more documents have, whoever owns them
 
 Span = tuple[int, int, int, str]  # start, kind, end, secret
 
@@ -91,17 +92,17 @@ def secret_ownership(candidates: DataFrame) -> DataFrame:
     return by_owner.groupBy("digest").agg(F.sum("n").alias("n_repositories"), F.count(F.lit(1)).alias("n_owners"))
 
 
-def scan_secrets(docs: DataFrame, owner: str = "source", max_owners: int = MAX_OWNERS) -> DataFrame:
+def scan_secrets(docs: DataFrame, owner: str = "source", max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """One row per document with its secrets: doc_id, base (joined base spans), spans and n_copied.
 
     Each span has start, kind, end, digest, n_repositories and n_owners; a document counts as a repository of the
     owner in column ``owner``. Base spans always stay. Other candidates stay if at most
-    ``max_owners`` owners have them. n_copied counts the spans, base ones too, that more owners have.
+    ``max_owners`` owners and ``max_repositories`` documents have them. n_copied counts the spans, base ones too, that more have.
     A null or empty text has no spans. Repeated rows are scanned each, and count once as repositories.
     """
     found = stored(find_candidates(docs, owner), "secrets")
     owned = found.select("row", F.explode("spans").alias("span")).select("row", "span.*").join(secret_ownership(found), "digest")
-    copied = F.col("n_owners") > max_owners
+    copied = (F.col("n_owners") > max_owners) | (F.col("n_repositories") > max_repositories)
     span = F.struct("start", "kind", "end", "digest", "n_repositories", "n_owners")
     per_row = owned.groupBy("row").agg(
         F.sort_array(F.collect_list(F.when((F.col("kind") < 3) | ~copied, span))).alias("spans"),

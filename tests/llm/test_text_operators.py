@@ -111,6 +111,13 @@ def plain_statistics(text: str | None) -> tuple[int, ...]:
     return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(inside)
 
 
+def test_strings_in_very_many_documents_are_copies(spark):
+    # made-up keys, not credentials
+    rows = [(i, "see Zx9Kq2Lm8Rt4Vb7Nc1Wp5 here", "one") for i in range(30)] + [(99, "own Ab3De6Gh9Jk2Mn5Pq8St1Vw", "one")]
+    got = scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_repositories=20).collect()
+    assert all(len(row["spans"]) == (row["doc_id"] == 99) and row["n_copied"] == (row["doc_id"] != 99) for row in got)
+
+
 def test_quality_statistics_and_verdicts(spark):
     pick = random.Random(8)
     good = [" ".join(pick.choice(["tree", "river", "stone", "bird", "#é|"]) for _ in range(70)) for _ in range(60)]
