@@ -1,8 +1,8 @@
 """Balanced shards that keep linked documents together, by label propagation.
 
-Documents that share a link key (an equal text, a site, a cluster) pull each other: in each
-round a document moves to the shard where most of its neighbours are, as far as
-that shard's quota allows. Neighbours are counted per key and shard, never in pairs,
+Documents that share a link key (an equal text, a site, a cluster) start side by side and pull each other: in
+each round a document moves to the shard where most of its neighbours are, as far as that
+shard has room or gives documents in exchange. Neighbours are counted per key and shard, never in pairs,
 so a key that a third of all rows share costs no more than 16 rows per round.
 Documents without links fill the shards up at the end.
 """
@@ -17,7 +17,7 @@ from gemtrail.session import read_table
 
 SHARDS = 16
 ROUNDS = 8
-NEARLY_FULL = 0.05  # a shard with less than this share of its quota free takes no more rows
+NEARLY_FULL = 0.05  # a shard with less than this share of its quota free takes rows in exchange only
 BLOCK_ROWS = 100_000  # rows that one task numbers, about
 
 
@@ -26,29 +26,62 @@ def _chance(*columns: object) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / float(1 << 30)
 
 
+def first_shards(links: DataFrame, quota: int, shards: int) -> DataFrame:
+    """(row, shard): the rows of ``links`` laid out key after key, by the smallest key of each, and cut into shards.
+
+    Only keys that are large against a shard are cut; those fill as few shards as they can.
+    """
+    own = stored(links.groupBy("row").agg(F.min("key").alias("key")), "shards")
+    total = own.count()
+    span = max(total / shards, (1 - NEARLY_FULL) * quota, 1)
+    blocks = max(1, -(-total // BLOCK_ROWS))
+    sizes = own.groupBy("key").agg(F.count(F.lit(1)).alias("n")).withColumn("block", F.pmod(F.xxhash64("key", F.lit("block")), F.lit(blocks)))
+    sizes = stored(sizes, "shards")
+    per_block = sizes.groupBy("block").agg(F.sum("n").alias("held"))
+    starts = per_block.select("block", (F.sum("held").over(Window.orderBy("block")) - F.col("held")).alias("start"))  # a row per block
+    before = F.sum("n").over(Window.partitionBy("block").orderBy("key")) - F.col("n")
+    laid = sizes.withColumn("before", before).join(F.broadcast(starts), "block").select("key", "n", (F.col("start") + F.col("before")).alias("at"))
+    placed = own.join(laid, "key")
+    whole = F.col("n") <= NEARLY_FULL * span
+    large = number_rows(placed.where(~whole), "key", blocks * shards).withColumn("at", F.col("at") + F.col("place")).drop("place")
+    middle = placed.where(whole).withColumn("at", F.col("at") + F.col("n") / 2)
+    shard = F.least(F.floor(F.col("at") / span), F.lit(shards - 1)).cast("int")
+    return middle.unionByName(large).select("row", shard.alias("shard"))
+
+
 def propagate(links: DataFrame, quota: int, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
     """(row, shard) for the rows of ``links`` (row, key), with about ``quota`` rows in a shard at most.
 
-    Rows start in shards by their hash. In each round every row asks for the shard where it has the most
-    neighbours, among its own and those with room; if more ask than there is room for, a share of them moves.
+    Rows start as ``first_shards`` lays them out. In each round every row asks for the shard where it has the most
+    neighbours: in even rounds among its own and those with room, in odd rounds among all. Two shards exchange as many
+    rows as both ways ask for; of the others, a share moves that fits into the room left.
     """
-    every = links.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
-    labels = stored(links.select("row").distinct().withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")), "shards")
+    spark = links.sparkSession
+    labels = stored(first_shards(links, quota, shards), "shards")
     for turn in range(rounds):
-        load = every.join(labels.groupBy("shard").count(), "shard", "left")
-        room = F.broadcast(load.select("shard", (quota - F.coalesce("count", F.lit(0))).alias("room")))  # a row per shard
+        load = dict(labels.groupBy("shard").count().collect())  # a row per shard
+        room = {shard: quota - load.get(shard, 0) for shard in range(shards)}
+        takes = [shard for shard in room if turn % 2 or room[shard] > NEARLY_FULL * quota]
         near = links.join(labels.withColumnRenamed("shard", "now"), "row")
         counts = near.groupBy("key", F.col("now").alias("shard")).agg(F.count(F.lit(1)).alias("n"))
-        around = counts.join(room, "shard").groupBy("key").agg(F.collect_list(F.struct("shard", "n", "room")).alias("around"))
-        votes = near.join(around, "key").select("row", "now", F.explode("around").alias("at")).select("row", "now", "at.*")
-        votes = votes.where((F.col("shard") == F.col("now")) | (F.col("room") > NEARLY_FULL * quota)).groupBy("row", "now", "shard").agg(F.sum("n").alias("n"))
-        best = F.max_by("shard", F.struct("n", F.xxhash64("shard", F.lit(turn))))
+        around = counts.groupBy("key").agg(F.collect_list(F.struct("shard", "n")).alias("around"))
+        votes = near.join(around, "key").select("row", "now", "key", F.explode("around").alias("at")).select("row", "now", "key", "at.*")
+        votes = votes.where((F.col("shard") == F.col("now")) | F.col("shard").isin(takes)).groupBy("row", "now", "shard")
+        # ties are broken alike for all rows of a key, and differently for each key
+        votes = votes.agg(F.sum("n").alias("n"), F.max(_chance("key", "shard", F.lit(turn))).alias("tie"))
+        best = F.max_by("shard", F.struct("n", "tie"))
         asked = stored(votes.groupBy("row", "now").agg(best.alias("want")), "shards")
-        asking = asked.where("want <> now").groupBy("want").agg(F.count(F.lit(1)).alias("asking"))
-        share = room.join(asking, F.col("shard") == F.col("want")).select("want", (F.col("room") / F.col("asking")).alias("share"))
+        flows = {(now, want): n for now, want, n in asked.where("want <> now").groupBy("now", "want").count().collect()}
+        asking = {shard: sum(n for (_, want), n in flows.items() if want == shard) for shard in room}
+        shares = [(now, want, min(n, flows.get((want, now), 0)) / n + max(room[want], 0) / asking[want]) for (now, want), n in flows.items()]
+        if not any(share for _, _, share in shares):
+            if turn % 2:
+                break
+            continue
+        share = F.broadcast(spark.createDataFrame(shares, "now int, want int, share double"))  # a row per pair of shards
         moves = _chance("row", F.lit(turn)) < F.col("share")
         shard = F.when(moves, F.col("want")).otherwise(F.col("now"))
-        labels = stored(asked.join(F.broadcast(share), "want", "left").select("row", shard.alias("shard")), "shards")
+        labels = stored(asked.join(share, ["now", "want"], "left").select("row", shard.alias("shard")), "shards")
     return labels
 
 

@@ -25,6 +25,19 @@ def test_shards_are_even_and_keep_links(spark, sizes):
         assert len({at[row] for row, own in links if own == 0}) <= 6 and spread[1] == 3
 
 
+def test_full_shards_keep_links(spark):
+    rows = spark.range(32_000).select(F.col("id").alias("row"))
+    pairs = rows.select("row", (F.col("row") % 16_000).alias("key"))
+    got = balanced_shards(rows, pairs, shards=8).join(pairs, "row")
+    split = got.groupBy("key").agg(F.count_distinct("shard").alias("n")).where("n > 1").count()
+    assert split <= 8 and {row["count"] for row in got.groupBy("shard").count().collect()} == {4000}
+    # two keys a row: the smaller one says little, and the larger one can only be followed by exchanges
+    both = pairs.select("row", F.pmod(F.xxhash64("row"), F.lit(50_000)).alias("key")).unionByName(rows.select("row", (F.col("row") % 400 + 50_000).alias("key")))
+    got = balanced_shards(rows, both, shards=8).join(rows.select("row", (F.col("row") % 400).alias("key")), "row")
+    most = got.groupBy("key", "shard").count().groupBy("key").agg(F.max("count").alias("n")).agg(F.avg("n")).first()[0]
+    assert most > 60
+
+
 def test_no_rows_no_shards(spark):
     none = spark.createDataFrame([], "row bigint")
     assert balanced_shards(none, spark.createDataFrame([], "row bigint, key bigint")).count() == 0
