@@ -82,6 +82,12 @@ def epoch_to_date(digits: Column) -> Column:
     return F.when(seconds <= F.lit(_MAX_EPOCH), F.to_date(F.timestamp_seconds(seconds)))
 
 
+def event_seconds(time_stamp: Column) -> Column:
+    """Event time as UTC epoch seconds, from a wrapped or bare count of seconds; NULL for any other text."""
+    seconds = epoch_digits(time_stamp).try_cast("bigint")
+    return F.when(seconds <= F.lit(_MAX_EPOCH), seconds)
+
+
 _LOCAL_TIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z"

@@ -24,18 +24,55 @@ PRICE_AND_AMOUNT = [
     (T.DecimalType(14, 4), T.DecimalType(14, 0)),
 ]
 LINE_TOTAL = T.DecimalType(38, 10)
+MONEY = T.DecimalType(38, 2)
+# Types for any other size: the rate counts in millionths, so every step keeps the price's 4 places exactly.
+WIDE_PRICE = T.DecimalType(36, 4)
+WIDE_FACTOR = T.DecimalType(20, 0)
+
+
+def _wide_total(price: Column, amount: Column, rate: Column) -> Column:
+    """The same total for numbers of any size; NULL beyond 28 digits before the decimal point."""
+    millionths = (rate * 1_000_000).cast(WIDE_FACTOR)
+    product = F.try_multiply(price.try_cast(WIDE_PRICE), amount.try_cast(WIDE_FACTOR))
+    text = F.try_multiply(product, millionths).cast("string")
+    digits = F.lpad(F.regexp_replace(text, "[-.]", ""), 38, "0")
+    total = F.concat(F.substring(digits, 1, 28), F.lit("."), F.substring(digits, 29, 10))
+    return F.concat(F.when(text.startswith("-"), "-").otherwise(""), total).try_cast(LINE_TOTAL)
 
 
 def line_total(price: Column, amount: Column, exact_rate: Column) -> Column:
     """price rounded to 4 places x amount x rate, exact; NULL without a rate.
 
-    A total that no decimal holds exactly fails the job instead of leaving the sale out.
+    A total of over 28 digits before the decimal point is NULL too, so that one
+    absurd event cannot stop every report; ``out_of_range_lines`` lists such lines.
     """
     rate = exact_rate.cast(RATE_DECIMAL)
     exact = [(price.try_cast(p) * amount.try_cast(a) * rate).cast(LINE_TOTAL) for p, a in PRICE_AND_AMOUNT]
-    too_large = F.raise_error(F.concat(F.lit("line total out of range: "), price.cast("string"), F.lit(" x "), amount.cast("string")))
-    known = price.isNotNull() & amount.isNotNull() & rate.isNotNull()
-    return F.when(known, F.coalesce(*exact, too_large.cast(LINE_TOTAL)))
+    nothing = F.when(rate.isNotNull() & ((amount == 0) | (rate == 0)), F.lit(0).cast(LINE_TOTAL))
+    return F.coalesce(*exact, nothing, _wide_total(price, amount, rate))
+
+
+def money(total: Column) -> Column:
+    """Round an exact sum half-up to 2 places; a missing sum is 0."""
+    return F.coalesce(F.round(total, 2).cast(MONEY), F.lit(0).cast(MONEY))
+
+
+def out_of_range_lines(lines: DataFrame) -> DataFrame:
+    """Sales lines that have a rate but no total, as it is too large for the money type."""
+    return lines.where(F.col("usd_conversion_rate").isNotNull() & F.col("line_total").isNull()).select(
+        "event_id", "line_number", "product_key", "price", "currency", "amount"
+    )
+
+
+def item_columns(item: Column) -> dict[str, Column]:
+    """Product id, price, currency and amount of a cart item (unreadable: -1, 0, 'Unknown' and 0)."""
+    def number(field: str, default: int) -> Column:
+        return F.coalesce(parsing.digits_to_long(parsing.wrapped_or_bare_digits(item[field])), F.lit(default).cast("bigint"))
+
+    return {
+        "product_key": number("product_id", -1), "price": parsing.price_decimal_comma(item["price"]),
+        "currency": F.coalesce(item["currency"], F.lit(UNKNOWN)), "amount": number("amount", 0),
+    }
 
 
 def sales_lines(
@@ -73,6 +110,8 @@ def sales_lines(
         F.coalesce(F.col("ip"), F.lit(UNKNOWN)).alias("location_key"),
         F.coalesce(F.col("device_id"), F.lit(UNKNOWN)).alias("device_key"),
         parsing.epoch_to_date(parsing.number_int_digits(F.col("time_stamp"))).alias("order_date"),
+        parsing.event_seconds(F.col("time_stamp")).alias("event_seconds"),
+        F.col("device_id").alias("event_device_id"),
         F.col("cart_products"),
         F.col("option").alias("event_option"),
         F.col("utm_source").alias("event_utm_source"),
@@ -83,24 +122,24 @@ def sales_lines(
     items = F.when(F.size(F.coalesce(F.col("cart_products"), F.array())) > 0, F.col("cart_products"))
     exploded = events.select("*", F.posexplode_outer(items).alias("pos", "item"))
     is_item = F.col("item").isNotNull() | F.col("pos").isNotNull()
-    item_product = parsing.digits_to_long(parsing.wrapped_or_bare_digits(F.col("item.product_id")))
-    item_amount = parsing.digits_to_long(parsing.wrapped_or_bare_digits(F.col("item.amount")))
-    price_text = F.when(is_item, F.col("item.price")).otherwise(F.col("event_price"))
+    of_item = item_columns(F.col("item"))
+    of_event = {
+        "product_key": F.col("event_product"), "price": parsing.price_decimal_comma(F.col("event_price")),
+        "currency": F.coalesce("event_currency", F.lit(UNKNOWN)), "amount": F.col("event_amount"),
+    }
+    value = {name: F.when(is_item, of_item[name]).otherwise(of_event[name]).alias(name) for name in of_item}
     lines = exploded.select(
         "event_id",
         "order_id",
         F.when(is_item, F.col("pos") + 1).otherwise(F.lit(0)).cast("int").alias("line_number"),
-        F.when(is_item, F.coalesce(item_product, F.lit(-1))).otherwise(F.col("event_product"))
-        .cast("bigint").alias("product_key"),
+        value["product_key"],
         "user_key",
         "location_key",
         "device_key",
         "order_date",
-        parsing.price_decimal_comma(price_text).alias("price"),
-        F.coalesce(F.when(is_item, F.col("item.currency")).otherwise(F.col("event_currency")),
-                   F.lit(UNKNOWN)).alias("currency"),
-        F.when(is_item, F.coalesce(item_amount, F.lit(0))).otherwise(F.col("event_amount"))
-        .cast("bigint").alias("amount"),
+        value["price"],
+        value["currency"],
+        value["amount"],
         *[expr.alias(name) for name, expr in carry.items()],
     )
     if dedupe:

@@ -18,22 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gemtrail.functions import calendar as C
-from gemtrail.operators.facts import line_total
+from gemtrail.operators.facts import MONEY, line_total, money
 from gemtrail.operators.staging import UNKNOWN
 
-MONEY = T.DecimalType(38, 2)
-
-
 def _score() -> Column:
     """Exact revenue for ranking; a group whose lines are all unpriced earns 0."""
     return F.coalesce(F.col("_revenue"), F.lit(0).cast(T.DecimalType(38, 10)))
 
 
-def money(total: Column) -> Column:
-    """Round an exact sum half-up to 2 places; a missing sum is 0."""
-    return F.coalesce(F.round(total, 2).cast(MONEY), F.lit(0).cast(MONEY))
-
-
 def _line_measures() -> list[Column]:
     return [
         F.sum("line_total").alias("_revenue"),

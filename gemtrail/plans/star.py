@@ -14,6 +14,7 @@ from gemtrail.functions.currency import rate_table
 from gemtrail.operators import dimensions as D
 from gemtrail.operators import facts as X
 from gemtrail.operators import staging as S
+from gemtrail.operators.model_checks import star_schema_checks
 from gemtrail.plans import reports as R
 from gemtrail.session import read_table, use_utc
 
@@ -155,6 +156,24 @@ def revenue_by_alloy_at(spark: SparkSession, root: str) -> DataFrame:
     return R.revenue_by_alloy(lines, D.dim_alloy(raw))
 
 
+def out_of_range_lines_at(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines whose total is too large to be counted in the revenue reports."""
+    return X.out_of_range_lines(sales_lines_at(spark, root))
+
+
+def star_schema_checks_at(spark: SparkSession, root: str) -> DataFrame:
+    """Are the dimensions unique on their keys, and does every key of the order fact have a row?"""
+    raw = events(spark, root)
+    checkouts = S.stg_raw(raw)
+    dims = {
+        "dim_product": D.dim_product(checkouts, stg_product_name_at(spark, root)),
+        "dim_location": D.dim_location(checkouts, stg_location_at(spark, root)),
+        "dim_device": D.dim_device(checkouts), "dim_user": D.dim_user(checkouts), "dim_date": D.dim_date(checkouts),
+        "dim_currency": D.dim_currency(spark), "dim_alloy": D.dim_alloy(raw),
+    }
+    return star_schema_checks(checkouts, dims)
+
+
 def report_reconciliation_at(spark: SparkSession, root: str) -> DataFrame:
     raw = events(spark, root)
     checkouts = S.stg_raw(raw)

@@ -42,6 +42,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/gemtrail/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back, so that later steps start from finished files."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def constraint_inference_off(spark: SparkSession):
     """Turn off Catalyst's constraint propagation while the block runs, then restore it.

@@ -29,10 +29,10 @@ def test_large_sales_are_priced_exactly(spark, price, amount, total):
     assert got == (total and Decimal(total))
 
 
-def test_a_total_out_of_range_fails(spark):
-    row = spark.createDataFrame([(1e15, 10**15, Decimal(1))], "p double, a bigint, r decimal(8,6)")
-    with pytest.raises(Exception, match="out of range"):
-        row.select(line_total(F.col("p"), F.col("a"), F.col("r"))).collect()
+def test_a_total_out_of_range_is_null_and_stops_nothing(spark):
+    rows = spark.createDataFrame([(1e15, 10**15, Decimal(1)), (1e15, 10**12, Decimal(1))], "p double, a bigint, r decimal(8,6)")
+    got = rows.select(line_total(F.col("p"), F.col("a"), F.col("r"))).collect()
+    assert [r[0] for r in got] == [None, Decimal(10) ** 27]
 
 
 def test_a_line_break_at_the_end_is_no_number_or_address(spark):

@@ -192,3 +192,17 @@ def test_many_copies_of_a_fact_row_are_made_in_blocks(spark, monkeypatch):
     rows = spark.createDataFrame([("a", 1), ("b", 4), ("c", 5), ("d", 11)], "name string, copies bigint")
     got = {r["name"]: r["count"] for r in X._repeat(rows).groupBy("name").count().collect()}
     assert got == {"a": 1, "b": 4, "c": 5, "d": 11}
+
+
+def test_totals_of_any_size_are_exact_and_impossible_ones_are_listed(spark):
+    rows = [
+        {"_id": "a", "collection": "checkout_success", "price": "1e20", "amount": 1, "currency": "€"},
+        {"_id": "b", "collection": "checkout_success", "price": "-2.5", "amount": 10**18, "currency": "₫"},
+        {"_id": "c", "collection": "checkout_success", "price": "1e200", "amount": 1, "currency": "€"},
+        {"_id": "d", "collection": "checkout_success", "price": "1e200", "amount": 0, "currency": "€"},
+        {"_id": "e", "collection": "checkout_success", "price": "5", "amount": 1, "currency": "?"},
+    ]
+    lines = X.sales_lines(raw_events(spark, rows))
+    totals = {r.event_id: r.line_total for r in lines.collect()}
+    assert totals == {"a": Decimal("1.1e20"), "b": Decimal("-105000000000000"), "c": None, "d": 0, "e": None}
+    assert [r.event_id for r in X.out_of_range_lines(lines).collect()] == ["c"]
