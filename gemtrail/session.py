@@ -49,6 +49,25 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str):
+    """Hold a session setting at ``value`` while the block runs, then restore it."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def exact_names(spark: SparkSession):
+    """Tell columns apart that differ only in upper and lower case, while the block runs."""
+    return setting(spark, "spark.sql.caseSensitive", "true")
+
+
 @contextmanager
 def constraint_inference_off(spark: SparkSession):
     """Turn off Catalyst's constraint propagation while the block runs, then restore it.
@@ -59,13 +78,8 @@ def constraint_inference_off(spark: SparkSession):
     Such results are materialised inside this block (an eager checkpoint),
     so later plans only see the checkpoint and the caller's setting is kept.
     """
-    key = "spark.sql.constraintPropagation.enabled"
-    previous = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
-    try:
+    with setting(spark, "spark.sql.constraintPropagation.enabled", "false"):
         yield
-    finally:
-        spark.conf.set(key, previous)
 
 
 def last_key_wins(spark: SparkSession) -> None:
