@@ -20,6 +20,8 @@ LANES = 32  # words of over 8 * LANES bytes are hashed one by one
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+MARKS = np.ones(256, bool)  # every ASCII character but digits and lower-case letters
+MARKS[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 _MASK = np.array([(1 << (8 * k)) - 1 for k in range(9)], np.uint64)
 
 
@@ -85,14 +87,17 @@ def _offsets(column: pa.Array) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def words_of(column: pa.Array, lower: bool) -> Words:
-    """Words of a text column (null: none), with A-Z in lower case if asked for."""
+def words_of(column: pa.Array, lower: bool, apart: np.ndarray = _SPACE) -> Words:
+    """Words of a text column (null: none), with A-Z in lower case if asked for.
+
+    ``apart`` says which bytes part words; it must part at none of 0x80 and above.
+    """
     texts = column.fill_null("")
     bounds = _offsets(texts)
     raw = b"".join(texts.cast(pa.binary()).to_pylist())
     data = np.frombuffer(bytes(PAD) + (raw.lower() if lower else raw) + bytes(PAD), np.uint8)
     bounds = bounds + PAD
-    solid = ~_SPACE[data]
+    solid = ~apart[data]
     solid[:PAD] = solid[len(data) - PAD :] = False
     first = solid.copy()
     first[1:] &= ~solid[:-1]
