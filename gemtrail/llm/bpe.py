@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+from array import array
 from collections.abc import Iterator
 from itertools import islice
 
@@ -20,9 +21,11 @@ import numpy as np
 import regex
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 19
 MAX_TRANSITIONS = 500_000
-MAX_WORDS = 250_000
+WORD_CACHE_BYTES = 40 << 20  # with what Python adds to each word and its ids
+WORD_COST = 200  # bytes that Python adds, about
+LONG_WORD = 64  # characters; longer words hardly repeat and are not kept
 LEARNED_WORDS = 20_000  # new words encoded at once
 LANE_BYTES = 64  # longer pieces are encoded one by one
 
@@ -52,6 +55,23 @@ def merge(piece: bytes, ranks: dict[bytes, int], below: int | None = None) -> li
     return [ranks[part] for part in parts]
 
 
+def _packed(emitted: int, ways: list[Way]) -> bytes:
+    """A state as a flat run of 32-bit integers, which takes a tenth of the tuples' memory."""
+    flat = array("i", [emitted])
+    for held, node in ways:
+        flat.extend((node, len(held), *held))
+    return flat.tobytes()
+
+
+def _unpacked(state: bytes) -> tuple[int, list[Way]]:
+    flat, ways, at = array("i", state), [], 1
+    while at < len(flat):
+        stop = at + 2 + flat[at + 1]
+        ways.append((tuple(flat[at + 2 : stop]), flat[at]))
+        at = stop
+    return flat[0], ways
+
+
 class Transducer:
     """Encodes pieces of text; ids come out as little-endian unsigned 32-bit integers."""
 
@@ -73,8 +93,8 @@ class Transducer:
         self._forget()
 
     def _forget(self) -> None:
-        start = (-1, (((), 0),))
-        self.states: list[tuple[int, tuple[Way, ...]]] = [start]
+        start = _packed(-1, [((), 0)])
+        self.states: list[bytes] = [start]
         self.numbers = {start: 0}
         self.last: list[bytes] = [b""]
         self.moves: dict[int, int] = {}  # twice the next state, and one more if ids are emitted
@@ -121,7 +141,7 @@ class Transducer:
 
     def _move(self, number: int, byte: int) -> int:
         """Determinise one transition."""
-        emitted, ways = self.states[number]
+        emitted, ways = _unpacked(self.states[number])
         after: list[Way] = []
         done: tuple[int, ...] | None = None
         for held, node in ways:
@@ -149,11 +169,11 @@ class Transducer:
                 after = [(held[agreed:], node) for held, node in after]
             if len(shortest) > agreed:
                 emitted = -2  # no way begins right after the last emitted token
-        state = (emitted, tuple(after))
+        state = _packed(emitted, after)
         if state not in self.numbers:
             self.numbers[state] = len(self.states)
             self.states.append(state)
-            self.last.append(self._ids(state[1][-1][0]))
+            self.last.append(self._ids(after[-1][0]))
         if out:
             self.emitted[number << 8 | byte] = self._ids(out)
         move = self.moves[number << 8 | byte] = self.numbers[state] << 1 | bool(out)
@@ -225,13 +245,15 @@ class Codec:
         self.cut = regex.compile(r"(?<=\S) ")
         self.gap = regex.compile(r"\s ")
         self.words: dict[str, bytes] = {}  # ids of words that follow a space
+        self.held_bytes = 0
 
     def _learn(self, words: list[str]) -> None:
         """Add the ids of ``words`` to those known."""
         pieces = [self.split.findall(" " + word) for word in words]
         ids = iter(self.transducer.encode_all([piece.encode() for own in pieces for piece in own]))
         for word, own in zip(words, pieces, strict=True):
-            self.words[word] = b"".join(islice(ids, len(own)))
+            self.words[word] = found = b"".join(islice(ids, len(own)))
+            self.held_bytes += WORD_COST + len(word) + len(found)
 
     def encode(self, text: str) -> bytes:
         return self.encode_all([text])[0]
@@ -252,8 +274,9 @@ class Codec:
         return [b"".join(parts) for parts in out]
 
     def _encode_held(self, held: list[tuple[int, list[str]]], out: list[list[bytes]]) -> None:
-        if len(self.words) > MAX_WORDS:
+        if self.held_bytes > WORD_CACHE_BYTES:
             self.words.clear()
+            self.held_bytes = 0
         new = list({word for _, words in held for word in words[1:]}.difference(self.words))
         for start in range(0, len(new), LEARNED_WORDS):
             self._learn(new[start : start + LEARNED_WORDS])
@@ -262,6 +285,9 @@ class Codec:
         for (i, words), own in zip(held, firsts, strict=True):
             out[i] += islice(ids, len(own))
             out[i] += map(self.words.__getitem__, words[1:])
+        for word in new:
+            if len(word) > LONG_WORD:
+                self.held_bytes -= WORD_COST + len(word) + len(self.words.pop(word))
 
     def _blocks(self, text: str) -> Iterator[str]:
         """Runs of about BLOCK_CHARS characters, cut before a space after a visible character."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from functools import lru_cache
 
@@ -59,15 +60,27 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
     return _with_column(encoded, "ids", "text", "string", ranks)
 
 
+def round_trip(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256): every text encoded whole, and its ids decoded again.
+
+    Both happen in one Python step, so that an executor holds one codec per core.
+    """
+    held = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def each(batch: pa.RecordBatch) -> dict[str, object]:
+        codec = _codec(held.value)
+        ids = codec.encode_all([text or "" for text in batch["text"].to_pylist()])
+        return {
+            "doc_id": batch["doc_id"],
+            "n_tokens": pa.array([len(own) // 4 for own in ids], pa.int64()),
+            "ids_sha256": [hashlib.sha256(own).hexdigest() for own in ids],
+            "decoded_sha256": [hashlib.sha256(codec.decode(own).encode()).hexdigest() for own in ids],
+        }
+
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    return map_batches(rows, each, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+
+
 def bpe_round_trip_at(spark: SparkSession, root: str, rank_file: str | None = None) -> DataFrame:
     """Token counts of all documents, with digests of the ids and of the text decoded from them."""
-    ranks = read_rank_file(rank_file)
-    encoded = encode_texts(read_table(spark, root, "documents").select("doc_id", "text"), ranks)
-    measured = encoded.select(
-        "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        "ids",
-    )
-    decoded = decode_ids(measured, ranks)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+    return round_trip(read_table(spark, root, "documents"), read_rank_file(rank_file))

@@ -99,7 +99,10 @@ def _first_centres(rows: np.ndarray, topics: int) -> np.ndarray:
 def fit_topics(vectors: DataFrame, topics: int = TOPICS, rounds: int = ROUNDS) -> np.ndarray:
     """Centres of up to ``topics`` clusters of all vectors in the only column of ``vectors``."""
     rows = vectors.toDF("vector").where("vector is not null")
-    starts = rows.orderBy(F.xxhash64("vector"), "vector").limit(STARTS).collect()
+    # the smallest hashes are drawn; a threshold leaves about twice as many as needed, whatever the number of tasks
+    share = min(1.0, 2 * STARTS / max(rows.count(), 1))
+    low = rows.where(F.xxhash64("vector") <= int(share * (1 << 64)) - (1 << 63) - 1).distinct()
+    starts = low.orderBy(F.xxhash64("vector"), "vector").limit(STARTS).collect()
     centres = _first_centres(_read([row[0] for row in starts]), topics)
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -54,14 +54,45 @@ def test_raking_meets_every_marginal(spark):
             assert sum(row["weight"] for row in got if row[name] == value) == pytest.approx(share, abs=1e-3)
 
 
+def tokens_by_cell(rows) -> Counter:
+    cells = Counter()
+    for row in rows:
+        cells[row["source"] or "", row["lang"] or ""] += row["mix_tokens"]
+    return cells
+
+
+def plain_copies(cells: dict[tuple[str, str], int]) -> dict[tuple[str, str], float]:
+    """Copies per cell by plain iterative fitting to the flattened shares of both columns."""
+    weights = {cell: float(tokens) for cell, tokens in cells.items() if tokens}
+    shares = []
+    for side in (0, 1):
+        sizes = Counter()
+        for cell, tokens in cells.items():
+            sizes[cell[side]] += tokens
+        total = sum(size**0.9 for size in sizes.values())
+        shares.append({value: size**0.9 / total for value, size in sizes.items()})
+    for _ in range(300):
+        for side in (0, 1):
+            now = Counter()
+            for cell, weight in weights.items():
+                now[cell[side]] += weight
+            weights = {cell: weight * shares[side][cell[side]] / now[cell[side]] for cell, weight in weights.items()}
+    return {cell: weight * sum(cells.values()) / cells[cell] for cell, weight in weights.items()}
+
+
 def test_mixture_keeps_every_row_once(spark):
     rows = [(i, f"word word\nword {i}", "big" if i % 4 else "small", None if i % 3 else "en", "t") for i in range(400)]
     rows += [(None, None, None, None, "t"), (5, "", "small", "en", "t"), (5, "", "small", "en", "t")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, topic string")
     got = mix_sources(docs).collect()
     assert len(got) == len(rows) and all(0 < row["mix_probability"] <= 1 for row in got)
+    expected = plain_copies(tokens_by_cell(got))
+    for row in got:
+        assert row["mix_expected"] == pytest.approx(expected.get((row["source"] or "", row["lang"] or ""), 1.0), rel=2e-3)
+        assert 0 <= row["mix_copies"] - int(row["mix_expected"]) <= 1
     kept = Counter(row["source"] for row in got if row["mix_kept"])
-    assert kept["small"] > 80 and kept["big"] < 290
+    wanted = {source: sum(row["mix_expected"] for row in got if row["source"] == source) for source in ("small", "big")}
+    assert kept["small"] > 80 and abs(kept["big"] - wanted["big"]) < 4 * wanted["big"] ** 0.5
     assert mix_sources(docs.limit(0)).count() == 0
 
 
