@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gemtrail.operators import identities as I
-from gemtrail.operators import related, visits
+from gemtrail.operators import journeys, related, visits
 from gemtrail.plans.star import events
 
 
@@ -37,3 +37,13 @@ def customer_identities_at(spark: SparkSession, root: str) -> DataFrame:
 def related_products_at(spark: SparkSession, root: str) -> DataFrame:
     """For each product, the products that the same visitors viewed, best first."""
     return related.related_products(events(spark, root))
+
+
+def campaign_attribution_at(spark: SparkSession, root: str) -> DataFrame:
+    """Which campaigns first bring buyers, and which lead them to the purchase."""
+    return journeys.campaign_attribution(events(spark, root))
+
+
+def purchase_journeys_at(spark: SparkSession, root: str) -> DataFrame:
+    """What each purchase took: time, visits, devices, viewed products and searches."""
+    return journeys.purchase_journeys(events(spark, root))
