@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from gemtrail.functions import parsing
 from gemtrail.functions.currency import RATE_DECIMAL, rate_table
+from gemtrail.operators.hot_keys import look_up
 from gemtrail.operators.staging import UNKNOWN, filter_checkouts
 from gemtrail.session import spread
 
@@ -167,6 +168,7 @@ FACT_COLUMNS = [
 
 
 COPIES_AT_ONCE = 1_000  # copies of a fact row made from one array
+TUPLES_AT_ONCE = 100  # option tuples of a product that are joined as one array, about
 
 
 def product_option_tuples(checkouts: DataFrame) -> DataFrame:
@@ -194,9 +196,10 @@ def _fact_rows(
 ) -> DataFrame:
     """The fact columns of each staged checkout, with ``copies``: how often its dimension rows repeat it.
 
-    Each non-unique dimension is reduced to a count per key, so a join never multiplies rows.
+    Each non-unique dimension is reduced to a count per key, so a join never
+    multiplies rows, and common keys (product -1, 'Unknown') do not gather theirs.
     """
-    rows = spread(checkouts).select(
+    rows = checkout_rows = spread(checkouts).select(
         F.col("product_id").alias("product_key"),
         F.col("user_id_db").alias("user_key"),
         F.col("ip").alias("location_key"),
@@ -211,7 +214,7 @@ def _fact_rows(
         (dim_product_df, "product_id", "product_key"), (dim_location_df, "ip", "location_key"),
         (dim_device_df, "device_id", "device_key"), (dim_user_df, "user_id", "user_key"),
     ]:
-        rows = rows.join(_key_counts(dim, column, key), key, "left")
+        rows = look_up(rows, _key_counts(dim, column, key), [key], counted=checkout_rows)
         copies = copies * F.coalesce(F.col(f"n_{key}"), F.lit(1))
     return rows.withColumn("copies", copies)
 
@@ -238,8 +241,17 @@ def fact_order(
     own random key).
     """
     rows = _fact_rows(checkouts, dim_product_df, dim_location_df, dim_device_df, dim_user_df)
+    # a product's tuples come in parts, so neither a common product nor one with many tuples meets in one task
     tuples = product_option_tuples(checkouts).withColumnRenamed("product_id", "product_key")
-    repeated = _repeat(rows.join(tuples, "product_key", "left"))
+    parts = tuples.groupBy("product_key").agg(F.ceil(F.count(F.lit(1)) / TUPLES_AT_ONCE).alias("parts"))
+    part = F.pmod(F.xxhash64(*OPTION_TUPLE), F.col("parts")).alias("part")
+    packed = tuples.join(parts, "product_key").groupBy("product_key", part).agg(F.collect_list(F.struct(*OPTION_TUPLE)).alias("tuples"))
+    keys = checkouts.select(F.col("product_id").alias("product_key"))
+    each_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
+    wanted = look_up(keys, parts, ["product_key"]).select("product_key", each_part.alias("part"))
+    dealt = look_up(rows, parts, ["product_key"], counted=keys).withColumn("part", each_part)
+    joined = look_up(dealt, packed, ["product_key", "part"], counted=wanted)
+    repeated = _repeat(joined.withColumn("tuple", F.explode("tuples")).select("*", "tuple.*"))
     return repeated.select(F.expr("uuid()").alias("order_line_key"), *FACT_COLUMNS[1:])
 
 

@@ -9,17 +9,20 @@ HOT_SHARE = 1_000  # a key with more than one in this many rows is hot, so there
 SALTS = 1 << 20
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, keys: list[str], counted: DataFrame | None = None) -> DataFrame:
     """Left join of ``rows`` to ``table``, which holds at most one row per key.
 
     The hot keys' table rows are broadcast: fewer than HOT_SHARE, whatever the
     data's size. The other keys shuffle, each with few rows; rows of hot keys
     and of NULL keys are dealt over all tasks, as they need no partner there.
-    ``rows`` is read twice, so store it first if it is costly to compute.
+    Hot keys are found by counting ``counted``, by default ``rows`` itself:
+    name a stored or plainly scanned table with the same keys where ``rows`` is
+    costly to compute.
     """
+    counted = rows if counted is None else counted
     values = [c for c in table.columns if c not in keys]
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = rows.agg(F.count(F.lit(1))).scalar()
+    counts = counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = counted.agg(F.count(F.lit(1))).scalar()
     hot_keys = counts.where(F.col("_n") * HOT_SHARE > total).select(*keys)
     packed = table.select(*keys, F.struct(*values).alias("_found"))
     hot_rows = packed.join(F.broadcast(hot_keys), keys, "left_semi").withColumnRenamed("_found", "_hot")

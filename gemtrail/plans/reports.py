@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from gemtrail.functions import calendar as C
 from gemtrail.operators.facts import MONEY, line_total, money
+from gemtrail.operators.hot_keys import look_up
 from gemtrail.operators.staging import UNKNOWN
 
 def _score() -> Column:
@@ -311,6 +312,34 @@ def revenue_by_alloy(lines: DataFrame, dim_alloy: DataFrame) -> DataFrame:
                       F.col("_lines").alias("lines"))
 
 
+def dashboard_sales(
+    lines: DataFrame, dim_product: DataFrame, dim_location: DataFrame, dim_alloy: DataFrame
+) -> DataFrame:
+    """Every sales line once, with the labels that the revenue reports give it, so that any sum is right.
+
+    ``lines`` must be stored and carry ``utm_source``, ``utm_medium``,
+    ``store_id`` and ``alloy_label`` (see ``sales_lines(carry=...)``).
+    """
+    names = product_name_lookup(dim_product).withColumnRenamed("product_id", "product_key")
+    countries = country_lookup(dim_location).withColumnRenamed("ip", "location_key")
+    alloys = dim_alloy.select(F.col("alloy_value").alias("alloy_label"), "color_name", "metal_name", F.lit(True).alias("known_alloy"))
+    labelled = lines
+    for table, key in ((names, "product_key"), (countries, "location_key"), (alloys, "alloy_label")):
+        labelled = look_up(labelled, table, [key], counted=lines)
+
+    def or_unknown(name: str) -> Column:
+        return F.coalesce(name, F.lit(UNKNOWN)).alias(name)
+
+    def of_alloy(name: str) -> Column:
+        return F.when(F.col("known_alloy").isNull(), F.lit(UNKNOWN)).otherwise(F.col(name)).alias(name)
+
+    return labelled.select(
+        "event_id", "line_number", "order_date", month_label(F.col("order_date")).alias("year_month"), "product_key",
+        or_unknown("product_name"), or_unknown("country_name"), of_alloy("color_name"), of_alloy("metal_name"), "store_id",
+        or_unknown("utm_source"), or_unknown("utm_medium"), "user_key", "amount", "line_total",
+    )
+
+
 def report_reconciliation(
     lines: DataFrame, by_product: DataFrame, by_month: DataFrame, by_country: DataFrame
 ) -> DataFrame:

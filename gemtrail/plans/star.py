@@ -16,7 +16,8 @@ from gemtrail.operators import facts as X
 from gemtrail.operators import staging as S
 from gemtrail.operators.model_checks import star_schema_checks
 from gemtrail.plans import reports as R
-from gemtrail.session import read_table, use_utc
+from gemtrail.session import read_table, run_dir, stored, use_utc
+from gemtrail.sources import versions as V
 
 
 def events(spark: SparkSession, root: str) -> DataFrame:
@@ -161,6 +162,21 @@ def out_of_range_lines_at(spark: SparkSession, root: str) -> DataFrame:
     return X.out_of_range_lines(sales_lines_at(spark, root))
 
 
+def dashboard_sales_at(spark: SparkSession, root: str) -> DataFrame:
+    """The table behind the sales dashboard, written as a table that replaces its old contents."""
+    raw = events(spark, root)
+    checkouts = S.stg_raw(raw)
+    lines = stored(X.sales_lines(raw, carry={
+        "utm_source": F.col("event_utm_source"), "utm_medium": F.col("event_utm_medium"), "store_id": F.col("event_store_id"),
+        "alloy_label": R.line_alloy_label(),
+    }), "dashboard_sales")
+    table = f"{run_dir(spark, 'dashboard_sales')}/table"
+    V.write_next_version(R.dashboard_sales(
+        lines, D.dim_product(checkouts, stg_product_name_at(spark, root)), D.dim_location(checkouts, stg_location_at(spark, root)), D.dim_alloy(raw)
+    ), table)
+    return V.read_latest(spark, table)
+
+
 def star_schema_checks_at(spark: SparkSession, root: str) -> DataFrame:
     """Are the dimensions unique on their keys, and does every key of the order fact have a row?"""
     raw = events(spark, root)

@@ -206,3 +206,31 @@ def test_totals_of_any_size_are_exact_and_impossible_ones_are_listed(spark):
     totals = {r.event_id: r.line_total for r in lines.collect()}
     assert totals == {"a": Decimal("1.1e20"), "b": Decimal("-105000000000000"), "c": None, "d": 0, "e": None}
     assert [r.event_id for r in X.out_of_range_lines(lines).collect()] == ["c"]
+
+
+def test_the_fact_splits_a_common_product_with_many_options(spark, monkeypatch):
+    monkeypatch.setattr(X, "TUPLES_AT_ONCE", 3)
+    rows = [{"_id": str(i), "collection": "checkout_success", "product_id": 7 if i % 3 else None, "device_id": "d" if i % 3 else None,
+             "resolution": str(i % 2), "option": [option(option_label="alloy", value_label=f"v{i % 20}")]} for i in range(90)]
+    checkouts = S.stg_raw(raw_events(spark, rows))
+    names = S.stg_product_name(spark.createDataFrame([("7", "Ring"), ("7", "RING")], "id string, name string"))
+    places = S.stg_location(spark.createDataFrame([], ", ".join(f"{c} string" for c, _ in S.LOCATION_RENAMES)))
+    dims = [D.dim_product(checkouts, names), D.dim_location(checkouts, places), D.dim_device(checkouts), D.dim_user(checkouts)]
+    got = {r.product_key: (r.n, r.options) for r in X.fact_order(checkouts, *dims).groupBy("product_key").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("value_label").alias("options")).collect()}
+    # 60 checkouts x 20 options x 2 names x 2 device rows; 30 checkouts x 20 options x 1 name x 2 device rows
+    assert got == {7: (4_800, 20), -1: (1_200, 20)}
+
+
+def test_dashboard_sums_equal_the_reports(spark, sf0001):
+    from gemtrail.plans import star
+
+    table = star.dashboard_sales_at(spark, sf0001)
+    assert table.count() == star.sales_lines_at(spark, sf0001).count()
+    reports = {
+        ("product_name",): star.revenue_by_product_at, ("year_month",): star.sales_by_month_at, ("country_name",): star.sales_by_country_at,
+        ("color_name", "metal_name"): star.revenue_by_alloy_at, ("utm_source", "utm_medium"): star.sales_by_utm_source_at,
+    }
+    for labels, report in reports.items():
+        sums = table.groupBy(*labels).agg(X.money(F.sum("line_total")).alias("revenue_usd"))
+        assert {tuple(r) for r in sums.collect()} == {tuple(r) for r in report(spark, sf0001).select(*labels, "revenue_usd").collect()}
