@@ -57,10 +57,13 @@ def attach_pages(refs: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def chosen_bodies(refs: DataFrame, pages: DataFrame, flag: str) -> DataFrame:
-    """Bodies of the latest page of each crawled URL where ``flag`` holds."""
-    chosen = attach_pages(refs, pages).where(F.col(flag)).select("url", "fetched_at")
-    bodies = pages.select("url", "fetched_at", "html").dropDuplicates(["url", "fetched_at"])
-    return bodies.join(chosen, ["url", "fetched_at"], "left_semi")
+    """Bodies of the latest page of each crawled URL where ``flag`` holds.
+
+    A fetch is stored once, so the bodies are only filtered.
+    """
+    fetch = ["url", "fetched_at", "status_code"]
+    chosen = attach_pages(refs, pages).where(F.col(flag)).select(*fetch)
+    return pages.where(F.col("html").isNotNull()).select(*fetch, "html").join(chosen, fetch, "left_semi").drop("status_code")
 
 
 def extract_product_names(pages: DataFrame) -> DataFrame:

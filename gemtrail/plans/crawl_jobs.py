@@ -9,6 +9,7 @@ from gemtrail.operators import crawl as C
 from gemtrail.operators import sketches as K
 from gemtrail.operators import staging as S
 from gemtrail.session import read_table, run_dir, use_utc
+from gemtrail.sources import sheets
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -104,3 +105,11 @@ def checkout_funnel_at(spark: SparkSession, root: str) -> DataFrame:
 
 def late_event_lag_at(spark: SparkSession, root: str) -> DataFrame:
     return Q.late_event_lag(_t(spark, root, "landing_lines"))
+
+
+def url_sheet_csv_at(spark: SparkSession, root: str) -> DataFrame:
+    """Name the products of the crawler's URL sheets, write the list as CSV and return it as read back."""
+    rows = sheets.url_sheet_rows(_t(spark, root, "url_sheets")).select(*sheets.SHEET_COLUMNS)
+    target = f"{run_dir(spark, 'url_sheet_csv')}/named"
+    sheets.write_csv(sheets.name_url_sheet(rows, _t(spark, root, "product_pages")), target)
+    return sheets.read_url_csv(spark, target)

@@ -6,6 +6,7 @@ import datetime
 
 from gemtrail.functions.html import image_sources, title_text
 from gemtrail.operators import crawl as C
+from gemtrail.sources import sheets
 
 
 def test_title_text_rules():
@@ -73,3 +74,29 @@ def test_collect_product_refs_rules(spark):
     ]
     got = sorted((tuple(r) for r in C.collect_product_refs(raw_events(spark, rows)).collect()), key=repr)
     assert got == sorted([(None, "u3"), ("5", "u1"), ("9", None)], key=repr)
+
+
+def test_product_names_come_from_each_url_s_latest_page(spark):
+    got = {tuple(r) for r in C.crawl_product_names(_refs(spark), _pages(spark)).collect()}
+    assert got == set()  # the latest fetches of a, b and c give no name page
+    first = _pages(spark).where("status_code < 400")
+    got = {tuple(r) for r in C.crawl_product_names(_refs(spark), first).collect()}
+    assert got == {("1", "https://s.example/a-1.html", "Ring A"), ("3", "https://s.example/c-3.html", "Ring C")}
+
+
+def test_url_sheets_are_read_named_and_written(spark, scratch):
+    lines = [
+        ("a", 1, ",Product_ID,Product_URL"), ("a", 2, "0,1,https://s.example/a-1.html"), ("a", 3, "1,,https://s.example/c-3.html"),
+        ("b", 1, '"Product_URL","Product_ID"'), ("b", 2, '"https://s.example/c-3.html","3, ""x"""'), ("b", 3, '"","4"'),
+        ("b", 4, '"https://s.example/none.html","5"'),
+    ]
+    rows = sheets.url_sheet_rows(spark.createDataFrame(lines, "sheet_name string, line_number bigint, line string"))
+    assert {tuple(r) for r in rows.collect()} == {
+        ("a", "1", "https://s.example/a-1.html"), ("a", None, "https://s.example/c-3.html"), ("b", '3, "x"', "https://s.example/c-3.html"),
+        ("b", "4", None), ("b", "5", "https://s.example/none.html"),
+    }
+    named = sheets.name_url_sheet(rows.select(*sheets.SHEET_COLUMNS), _pages(spark).where("status_code < 400"))
+    sheets.write_csv(named, f"{scratch}/named")
+    back = sheets.read_url_csv(spark, f"{scratch}/named").select("Product_ID", "Product_URL", "Product_Name")
+    assert {tuple(r) for r in back.collect()} == {
+        ("1", "https://s.example/a-1.html", "Ring A"), ('3, "x"', "https://s.example/c-3.html", "Ring C")}

@@ -234,3 +234,20 @@ def test_dashboard_sums_equal_the_reports(spark, sf0001):
     for labels, report in reports.items():
         sums = table.groupBy(*labels).agg(X.money(F.sum("line_total")).alias("revenue_usd"))
         assert {tuple(r) for r in sums.collect()} == {tuple(r) for r in report(spark, sf0001).select(*labels, "revenue_usd").collect()}
+
+
+def test_revenue_by_alloy_reads_items_and_events(spark):
+    from .rows import item
+
+    white = '[{"option_label":"diamond","value_label":"x"},{"option_label":"alloy","value_label":"white-585"}]'
+    rows = [
+        {"_id": "a", "collection": "checkout_success", "option": [option(option_label="alloy", value_label="white-585")],
+         "cart_products": [item(price="10", currency="$", amount="2", option=white), item(price="5", currency="$", amount="1", option="[]")]},
+        {"_id": "b", "collection": "checkout_success", "price": "7", "currency": "$", "amount": 1,
+         "option": [option(option_label="alloy", value_label="white-585")]},
+        {"_id": "c", "collection": "checkout_success", "price": "1", "currency": "$", "amount": 1,
+         "option": [option(option_label="Alloy", value_label="white-585")]},
+    ]
+    raw = raw_events(spark, rows)
+    got = R.revenue_by_alloy(X.sales_lines(raw, carry={"alloy_label": R.line_alloy_label()}), D.dim_alloy(raw)).collect()
+    assert {(r.color_name == "Unknown", str(r.revenue_usd), r.lines) for r in got} == {(False, "27.00", 2), (True, "6.00", 2)}
