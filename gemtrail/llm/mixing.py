@@ -7,7 +7,6 @@ expected copies: documents of a cell below 1 are thinned out, those of a cell ab
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
