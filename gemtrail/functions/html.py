@@ -91,6 +91,53 @@ def image_sources(html: str | None) -> list[str] | None:
     return parser.sources
 
 
+# scheme, authority, path, query and fragment of an address; all but the path may be absent
+_ADDRESS = re.compile(r"(?:([A-Za-z][A-Za-z0-9+.-]*):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?", re.DOTALL)
+
+
+def _without_dots(path: str) -> str:
+    """``path``, empty or starting with '/', with its '.' and '..' steps taken."""
+    steps = path.split("/")
+    taken: list[str] = []
+    for step in steps:
+        if step == "..":
+            taken[1:] = taken[1:-1]
+        elif step != ".":
+            taken.append(step)
+    return "/".join(taken + [""] if steps[-1] in (".", "..") else taken)
+
+
+def web_address(reference: str, page: str) -> str | None:
+    """``reference`` as a browser on ``page`` reads it (RFC 3986, section 5.2); None unless that is an http(s) address."""
+    scheme, host, path, query, fragment = _ADDRESS.fullmatch(reference).groups()
+    if scheme is None:
+        scheme, page_host, page_path, page_query, _ = _ADDRESS.fullmatch(page).groups()
+        if host is None:
+            host = page_host
+            if not path:
+                path, query = page_path, page_query if query is None else query
+            elif not path.startswith("/"):
+                path = page_path[: page_path.rfind("/") + 1] + path if page_path else "/" + path
+    if scheme is None or scheme.lower() not in ("http", "https") or host is None:
+        return None
+    end = "".join(mark + part for mark, part in (("?", query), ("#", fragment)) if part is not None)
+    return f"{scheme}://{host}{_without_dots(path)}{end}"
+
+
+def picture_addresses(page: str, html: str | None) -> list[str] | None:
+    """The distinct http(s) addresses of the images of ``html``, fetched from ``page``."""
+    if html is None:
+        return None
+    written = [source.strip() for source in image_sources(html)]
+    return sorted({web_address(source, page) for source in written if source} - {None})
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def page_pictures(page: pd.Series, html: pd.Series) -> pd.Series:
+    """Picture addresses of each page body (see ``picture_addresses``)."""
+    return pd.Series([picture_addresses(*row) for row in zip(page, html)], dtype=object)
+
+
 @F.pandas_udf(T.StringType())
 def page_title(html: pd.Series) -> pd.Series:
     """Product name of each page body (see ``title_text``)."""

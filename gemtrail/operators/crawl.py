@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gemtrail.functions import html as H
+from gemtrail.operators.hot_keys import look_up
+from gemtrail.session import stored
 
 PRODUCT_EVENTS = ["view_product_detail", "select_product_option", "select_product_option_quality",
                   "product_detail_recommendation_visible"]
@@ -63,7 +65,7 @@ def chosen_bodies(refs: DataFrame, pages: DataFrame, flag: str) -> DataFrame:
     """
     fetch = ["url", "fetched_at", "status_code"]
     chosen = attach_pages(refs, pages).where(F.col(flag)).select(*fetch)
-    return pages.where(F.col("html").isNotNull()).select(*fetch, "html").join(chosen, fetch, "left_semi").drop("status_code")
+    return pages.where(F.col("html").isNotNull()).select(*fetch, "html").join(chosen, fetch, "left_semi")
 
 
 def extract_product_names(pages: DataFrame) -> DataFrame:
@@ -131,6 +133,34 @@ def unique_images(refs: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def product_catalogue(refs: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each product seen in the shop with its name, its number of pages and the pictures that are its own.
+
+    A picture is a product's own if no page of only other products shows it, so logos and banners go. That holds
+    when the product's pages are all the pages that show the picture, which two counts tell: a logo on every page
+    is counted where the pages are read, and its pages never meet.
+    """
+    pairs = refs.where(F.col("product_id").isNotNull() & F.col("url").isNotNull()).distinct()
+    title = H.page_title(F.when(F.col("status_code") == 200, F.col("html")))
+    read = chosen_bodies(refs, pages, "image_page").select(
+        "url", title.alias("name"), H.page_pictures(F.col("url"), F.col("html")).alias("pictures")
+    )
+    # written once, as three aggregations need what the page bodies say
+    shown = pairs.join(read, "url", "left").select("product_id", "url", "name", "pictures", F.col("pictures").isNotNull().alias("has_page"))
+    shown = stored(shown, "product_catalogue")
+    products = shown.groupBy("product_id").agg(
+        F.min(F.when(F.col("name") != "", F.col("name"))).alias("product_name"), F.count_if("has_page").alias("pages")
+    )
+    on_product = shown.select("product_id", F.explode("pictures").alias("picture")).groupBy("product_id", "picture").agg(F.count(F.lit(1)).alias("own"))
+    per_page = shown.where("has_page").groupBy("url").agg(F.first("pictures").alias("pictures"))
+    everywhere = per_page.select(F.explode("pictures").alias("picture")).groupBy("picture").agg(F.count(F.lit(1)).alias("all"))
+    own = look_up(on_product, everywhere, ["picture"]).where(F.col("own") == F.col("all"))
+    images = own.groupBy("product_id").agg(F.sort_array(F.collect_list("picture")).alias("images"))
+    return products.join(images, "product_id", "left").select(
+        "product_id", "product_name", "pages", F.coalesce("images", F.array().cast("array<string>")).alias("images")
+    )
+
+
 def write_product_names_ndjson(names: DataFrame, path: str) -> None:
     """Write the crawled names as NDJSON with keys ``id`` and ``name``, ready to load as product names."""
     names.select(F.col("product_id").alias("id"), F.col("product_name").alias("name")).write.mode(

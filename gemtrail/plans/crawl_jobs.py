@@ -47,6 +47,10 @@ def crawl_product_names_at(spark: SparkSession, root: str) -> DataFrame:
     return written
 
 
+def product_catalogue_at(spark: SparkSession, root: str) -> DataFrame:
+    return C.product_catalogue(_refs(spark, root), _t(spark, root, "product_pages"))
+
+
 def image_manifest_at(spark: SparkSession, root: str) -> DataFrame:
     return C.image_manifest(_refs(spark, root), _t(spark, root, "product_pages"))
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime
 
-from gemtrail.functions.html import image_sources, title_text
+import pytest
+
+from gemtrail.functions.html import image_sources, title_text, web_address
 from gemtrail.operators import crawl as C
 from gemtrail.sources import sheets
 
@@ -84,6 +86,46 @@ def test_product_names_come_from_each_url_s_latest_page(spark):
     assert got == {("1", "https://s.example/a-1.html", "Ring A"), ("3", "https://s.example/c-3.html", "Ring C")}
 
 
+@pytest.mark.parametrize("reference, address", [
+    ("g", "http://a/b/c/g"), ("./g/", "http://a/b/c/g/"), ("/g", "http://a/g"), ("//g", "http://g"), ("?y", "http://a/b/c/d;p?y"),
+    ("g?y#s", "http://a/b/c/g?y#s"), ("#s", "http://a/b/c/d;p?q#s"), ("", "http://a/b/c/d;p?q"), (".", "http://a/b/c/"), ("..", "http://a/b/"),
+    ("../g", "http://a/b/g"), ("../..", "http://a/"), ("../../../g", "http://a/g"), ("/./g", "http://a/g"), ("/../g", "http://a/g"),
+    ("g.", "http://a/b/c/g."), ("..g", "http://a/b/c/..g"), ("./g/.", "http://a/b/c/g/"), ("g/../h", "http://a/b/c/h"),
+    ("g;x=1/../y", "http://a/b/c/y"), ("g?y/../x", "http://a/b/c/g?y/../x"), ("HTTPS://m/x/../y", "HTTPS://m/y"),
+    ("http:g", None), ("data:image/png;base64,AA", None), ("ftp://a/b", None),
+])
+def test_addresses_are_resolved_against_their_page(reference, address):
+    assert web_address(reference, "http://a/b/c/d;p?q") == address
+
+
+def test_addresses_need_a_web_page():
+    assert web_address("g", "http://a") == "http://a/g" and web_address("g", "a/b") is None
+
+
+def test_catalogue_lists_each_product_s_own_pictures(spark):
+    day = datetime.datetime(2021, 1, 1)
+    body = lambda name, *pictures: f'<h1 class="page-title">{name}</h1>' + "".join(f'<img src="{p}">' for p in pictures)
+    pages = spark.createDataFrame([
+        ("https://s.example/a/1", 200, body("Ring B", " ring.jpg ", "/logo.svg", "", "/both.jpg"), day),
+        ("https://s.example/a/2", 200, body("Ring A", "ring.jpg", "../logo.svg", "data:x"), day),
+        ("https://s.example/b/1", 200, body("", "/logo.svg", "/both.jpg", "b.jpg"), day),
+        ("https://s.example/c/1", 301, body("Moved", "c.jpg"), day),
+        ("https://s.example/home", 200, body("Shop", "/a/ring.jpg"), day),
+        ("https://s.example/unseen", 200, body("Unseen", "/b/b.jpg"), day),
+    ], "url string, status_code int, html string, fetched_at timestamp")
+    refs = [("1", "a/1"), ("1", "a/1"), ("1", "a/2"), ("2", "b/1"), ("3", "c/1"), ("4", "gone"), ("5", "a/2"), (None, "home")]
+    refs = [(product, f"https://s.example/{path}") for product, path in refs] + [("6", None)]
+    got = {r[0]: tuple(r)[1:] for r in C.product_catalogue(spark.createDataFrame(refs, "product_id string, url string"), pages).collect()}
+    s = "https://s.example/"
+    assert got == {
+        "1": ("Ring A", 2, [s + "a/ring.jpg"]),  # the page without a product takes nothing away
+        "2": (None, 1, [s + "b/b.jpg"]),
+        "3": (None, 1, [s + "c/c.jpg"]),
+        "4": (None, 0, []),
+        "5": ("Ring A", 1, []),  # product 1 alone also shows its ring elsewhere
+    }
+
+
 def test_url_sheets_are_read_named_and_written(spark, scratch):
     lines = [
         ("a", 1, ",Product_ID,Product_URL"), ("a", 2, "0,1,https://s.example/a-1.html"), ("a", 3, "1,,https://s.example/c-3.html"),
