@@ -1,7 +1,7 @@
 """Balanced shards that keep linked documents together, by label propagation.
 
-Documents that share a link key (an equal text, a site, a cluster) start side by side and pull each other: in
-each round a document moves to the shard where most of its neighbours are, as far as that
+Documents start in shards drawn by chance. Those that share a link key (an equal text, a site, a cluster) pull each
+other: in each round a document moves to the shard where most of its neighbours are, as far as that
 shard has room or gives documents in exchange. Neighbours are counted per key and shard, never in pairs,
 so a key that a third of all rows share costs no more than 16 rows per round.
 Documents without links fill the shards up at the end.
@@ -26,42 +26,61 @@ def _chance(*columns: object) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / float(1 << 30)
 
 
-def first_shards(links: DataFrame, quota: int, shards: int) -> DataFrame:
-    """(row, shard): the rows of ``links`` laid out key after key, by the smallest key of each, and cut into shards.
+def number_rows(rows: DataFrame, group: str, blocks: int) -> DataFrame:
+    """``rows`` with ``place``: 0, 1, 2 and so on within each group, in an order drawn by chance, numbered by ``blocks`` tasks a group."""
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("row", F.lit("block")), F.lit(blocks)))
+    sizes = dealt.groupBy(group, "block").count()
+    before = F.sum("count").over(Window.partitionBy(group).orderBy("block")) - F.col("count")
+    offsets = sizes.select(F.col(group).alias("_group"), F.col("block").alias("_block"), before.alias("_before"))
+    inner = F.row_number().over(Window.partitionBy(group, "block").orderBy(F.xxhash64("row", F.lit("place")), "row")) - 1
+    same = F.col(group).eqNullSafe(F.col("_group")) & (F.col("block") == F.col("_block"))
+    numbered = dealt.withColumn("place", inner).join(offsets, same)
+    return numbered.withColumn("place", F.col("place") + F.col("_before")).drop("block", "_group", "_block", "_before")
+
 
-    Only keys that are large against a shard are cut; those fill as few shards as they can.
+def exchanges(flows: dict[tuple[int, int], int]) -> dict[tuple[int, int], int]:
+    """How many of the rows asking to move from one shard to another may do so while every shard keeps its size.
+
+    Rings of shards are followed until none is left; there are at most as many as pairs of shards.
     """
-    own = stored(links.groupBy("row").agg(F.min("key").alias("key")), "shards")
-    total = own.count()
-    span = max(total / shards, (1 - NEARLY_FULL) * quota, 1)
-    blocks = max(1, -(-total // BLOCK_ROWS))
-    sizes = own.groupBy("key").agg(F.count(F.lit(1)).alias("n")).withColumn("block", F.pmod(F.xxhash64("key", F.lit("block")), F.lit(blocks)))
-    sizes = stored(sizes, "shards")
-    per_block = sizes.groupBy("block").agg(F.sum("n").alias("held"))
-    starts = per_block.select("block", (F.sum("held").over(Window.orderBy("block")) - F.col("held")).alias("start"))  # a row per block
-    before = F.sum("n").over(Window.partitionBy("block").orderBy("key")) - F.col("n")
-    laid = sizes.withColumn("before", before).join(F.broadcast(starts), "block").select("key", "n", (F.col("start") + F.col("before")).alias("at"))
-    placed = own.join(laid, "key")
-    whole = F.col("n") <= NEARLY_FULL * span
-    large = number_rows(placed.where(~whole), "key", blocks * shards).withColumn("at", F.col("at") + F.col("place")).drop("place")
-    middle = placed.where(whole).withColumn("at", F.col("at") + F.col("n") / 2)
-    shard = F.least(F.floor(F.col("at") / span), F.lit(shards - 1)).cast("int")
-    return middle.unionByName(large).select("row", shard.alias("shard"))
+    left, moved = {way: n for way, n in flows.items() if n}, dict.fromkeys(flows, 0)
+    while left:
+        path = [max(left, key=left.get)[0]]
+        while path[-1] not in path[:-1]:
+            onward = [way for way in left if way[0] == path[-1]]
+            if not onward:
+                break
+            path.append(max(onward, key=left.get)[1])
+        if path[-1] in path[:-1]:
+            ring = path[path.index(path[-1]):]
+            ways = list(zip(ring, ring[1:]))
+            n = min(left[way] for way in ways)
+            moved |= {way: moved[way] + n for way in ways}
+            left = {way: flows[way] - moved[way] for way in left if flows[way] > moved[way]}
+        else:  # nothing leaves this shard, so nothing can enter it in exchange
+            left = {way: n for way, n in left.items() if way[1] != path[-1]}
+    return moved
 
 
 def propagate(links: DataFrame, quota: int, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
-    """(row, shard) for the rows of ``links`` (row, key), with about ``quota`` rows in a shard at most.
+    """(row, shard) for the rows of ``links`` (row, key), with at most ``quota`` rows in a shard, or as few more as there are.
 
-    Rows start as ``first_shards`` lays them out. In each round every row asks for the shard where it has the most
-    neighbours: in even rounds among its own and those with room, in odd rounds among all. Two shards exchange as many
-    rows as both ways ask for; of the others, a share moves that fits into the room left.
+    Rows are first dealt evenly to the shards by chance, where they stay with no ``rounds``. In each round every row asks for the
+    shard where it has the most neighbours, first among its own and those with room, and among all once few rows move
+    that way; each time few move, it is the other way's turn. Two shards exchange as many rows as both ways ask for; of the others, as many move as fit into the room left.
     """
     spark = links.sparkSession
-    labels = stored(first_shards(links, quota, shards), "shards")
+    own = stored(links.select("row").distinct(), "shards")
+    total = own.count()
+    dealt = number_rows(own.withColumn("all", F.lit(0)), "all", max(1, -(-total // BLOCK_ROWS)))
+    labels = stored(dealt.select("row", (F.col("place") % shards).cast("int").alias("shard")), "shards")
+    everywhere, few = False, total / 100
     for turn in range(rounds):
         load = dict(labels.groupBy("shard").count().collect())  # a row per shard
-        room = {shard: quota - load.get(shard, 0) for shard in range(shards)}
-        takes = [shard for shard in room if turn % 2 or room[shard] > NEARLY_FULL * quota]
+        room = {shard: max(quota - load.get(shard, 0), 0) for shard in range(shards)}
+        takes = [shard for shard in room if room[shard] > NEARLY_FULL * quota]
+        everywhere = everywhere or not takes
+        takes = list(room) if everywhere else takes
         near = links.join(labels.withColumnRenamed("shard", "now"), "row")
         counts = near.groupBy("key", F.col("now").alias("shard")).agg(F.count(F.lit(1)).alias("n"))
         around = counts.groupBy("key").agg(F.collect_list(F.struct("shard", "n")).alias("around"))
@@ -72,37 +91,33 @@ def propagate(links: DataFrame, quota: int, shards: int = SHARDS, rounds: int =
         best = F.max_by("shard", F.struct("n", "tie"))
         asked = stored(votes.groupBy("row", "now").agg(best.alias("want")), "shards")
         flows = {(now, want): n for now, want, n in asked.where("want <> now").groupBy("now", "want").count().collect()}
-        asking = {shard: sum(n for (_, want), n in flows.items() if want == shard) for shard in room}
-        shares = [(now, want, min(n, flows.get((want, now), 0)) / n + max(room[want], 0) / asking[want]) for (now, want), n in flows.items()]
-        if not any(share for _, _, share in shares):
-            if turn % 2:
-                break
+        swaps = exchanges(flows)
+        left = {shard: sum(n - swaps[way] for way, n in flows.items() if way[1] == shard) for shard in room}
+        fits = {(now, want): n * min(room[want], left[want]) // max(left[want], 1) for (now, want), n in ((w, flows[w] - swaps[w]) for w in flows)}
+        passes = [(now * shards + want, n + fits[now, want]) for (now, want), n in swaps.items() if n + fits[now, want]]
+        if everywhere and not flows:
+            break
+        if sum(n for _, n in passes) < few:
+            everywhere = not everywhere
+        if not passes:
             continue
-        share = F.broadcast(spark.createDataFrame(shares, "now int, want int, share double"))  # a row per pair of shards
-        moves = _chance("row", F.lit(turn)) < F.col("share")
-        shard = F.when(moves, F.col("want")).otherwise(F.col("now"))
-        labels = stored(asked.join(share, ["now", "want"], "left").select("row", shard.alias("shard")), "shards")
+        allowed = F.broadcast(spark.createDataFrame(passes, "way int, passes long"))  # a row per pair of shards
+        movers = asked.where("want <> now").select("row", (F.col("now") * shards + F.col("want")).alias("way"))
+        movers = number_rows(movers, "way", -(-max(flows.values()) // BLOCK_ROWS)).join(allowed, "way").where("place < passes")
+        moved = asked.join(movers.select("row", F.lit(True).alias("moves")), "row", "left")
+        labels = stored(moved.select("row", F.when(F.col("moves"), F.col("want")).otherwise(F.col("now")).alias("shard")), "shards")
     return labels
 
 
-def number_rows(rows: DataFrame, group: str, blocks: int) -> DataFrame:
-    """``rows`` with ``place``: 0, 1, 2 and so on within each group, numbered by ``blocks`` tasks a group."""
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("row", F.lit("block")), F.lit(blocks)))
-    sizes = dealt.groupBy(group, "block").count()
-    before = F.sum("count").over(Window.partitionBy(group).orderBy("block")) - F.col("count")
-    offsets = sizes.select(F.col(group).alias("_group"), F.col("block").alias("_block"), before.alias("_before"))
-    inner = F.row_number().over(Window.partitionBy(group, "block").orderBy("row")) - 1
-    same = F.col(group).eqNullSafe(F.col("_group")) & (F.col("block") == F.col("_block"))
-    numbered = dealt.withColumn("place", inner).join(offsets, same)
-    return numbered.withColumn("place", F.col("place") + F.col("_before")).drop("block", "_group", "_block", "_before")
-
-
 def balanced_shards(rows: DataFrame, links: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
     """``rows`` (with a distinct ``row``) with shard and slot; shard sizes differ by one row at most.
 
     ``links`` (row, key) says which rows belong together. Slots count from 0 in each shard. Rows without links,
     and those that a shard holds beyond its size, are dealt to the places left free. Without rows there are no shards.
+    Other columns stay as they are, but for those named shard or slot, which are replaced.
     """
+    others = [name for name in rows.columns if name.lower() not in ("row", "shard", "slot")]
+    rows = rows.select("row", F.struct(F.lit(0).alias("_"), *others).alias("carried"))
     total = rows.count()
     small, more = divmod(total, shards)
     blocks = max(1, -(-total // (shards * BLOCK_ROWS)))
@@ -125,11 +140,12 @@ def balanced_shards(rows: DataFrame, links: DataFrame, shards: int = SHARDS, rou
     taken = F.array(*(F.lit(held.get(i, 0) - starts[i]) for i in range(shards)))
     rest = rest.withColumn("shard", shard)
     slot = (F.col("place") + F.element_at(taken, F.col("shard") + 1)).cast("long")
-    return placed.unionByName(rest.select(*rows.columns, "shard", slot.alias("slot")))
+    every = placed.unionByName(rest.select(*rows.columns, "shard", slot.alias("slot")))
+    return every.select("row", *(F.col("carried")[name].alias(name) for name in others), "shard", "slot")
 
 
 def balanced_shards_at(spark: SparkSession, root: str) -> DataFrame:
-    """All documents in 16 shards of equal row counts, with equal texts side by side."""
+    """All documents in 16 shards of equal row counts, with equal texts brought together."""
     text = F.coalesce("text", F.lit(""))
     docs = read_table(spark, root, "documents").select(
         F.monotonically_increasing_id().alias("row"),

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gemtrail.llm.mixing import mix_sources, rake
-from gemtrail.llm.sharding import balanced_shards
+from gemtrail.llm.sharding import balanced_shards, exchanges, propagate
 
 
 @pytest.mark.parametrize("sizes", [[2] * 60 + [3] * 20, [400, 30, 2, 2], []])
@@ -38,6 +38,34 @@ def test_full_shards_keep_links(spark):
     assert most > 60
 
 
+def test_exchanges_keep_sizes():
+    pick = random.Random(4)
+    for _ in range(200):
+        flows = {(a, b): pick.randint(0, 9) for a in range(6) for b in range(6) if a != b and pick.random() < 0.4}
+        moved = exchanges(flows)
+        assert all(0 <= moved[way] <= n for way, n in flows.items()) and moved.keys() == flows.keys()
+        assert all(sum(n * ((b == s) - (a == s)) for (a, b), n in moved.items()) == 0 for s in range(6))
+    assert exchanges({(0, 1): 3, (1, 2): 2, (2, 0): 5, (2, 3): 9}) == {(0, 1): 2, (1, 2): 2, (2, 0): 2, (2, 3): 0}
+
+
+def test_propagation_cuts_fewer_links(spark):
+    rows = spark.range(4_000).select(F.col("id").alias("row"))
+    pairs = rows.select("row", (F.col("row") % 2_000).alias("key"))
+    cut = []
+    for rounds in (0, 8):
+        labels = propagate(pairs, 500, shards=8, rounds=rounds)
+        assert {row["count"] for row in labels.groupBy("shard").count().collect()} == {500}
+        cut.append(labels.join(pairs, "row").groupBy("key").agg(F.count_distinct("shard").alias("n")).where("n > 1").count())
+    assert cut[1] <= 8 < 1_500 < cut[0]
+
+
+def test_shards_replace_columns_of_their_names(spark):
+    rows = spark.range(40).select(F.col("id").alias("row"), *(F.lit("own").alias(name) for name in ("Shard", "slot", "place", "fits", "all", "block", "carried", "key")))
+    got = balanced_shards(rows, rows.select("row", (F.col("row") % 20).alias("key")), shards=4)
+    assert got.columns == ["row", "place", "fits", "all", "block", "carried", "key", "shard", "slot"]
+    assert {row["count"] for row in got.where("place = 'own' and carried = 'own'").groupBy("shard").count().collect()} == {10}
+
+
 def test_no_rows_no_shards(spark):
     none = spark.createDataFrame([], "row bigint")
     assert balanced_shards(none, spark.createDataFrame([], "row bigint, key bigint")).count() == 0
