@@ -11,6 +11,8 @@ from gemtrail.llm.words import Words, join_hashes
 BUCKETS = 1 << 17
 AFFIX_BYTES = 4
 GRAM_BYTES = 3
+BLOCK_WORDS = 4096  # a longer chain is read in blocks of this length, side by side
+BLOCK_MARGIN = 256  # words that a block reads before and after its own; those farther off have no influence to speak of
 MAX_GRAMS = 24  # n-grams in one position of the chain; a word with more takes several
 
 
@@ -62,9 +64,30 @@ class LanguageField:
         return np.exp(total - total.max(axis=1, keepdims=True))
 
     def marginals(self, emitted: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Each word's label probabilities given its whole text, by the forward-backward algorithm.
+        """Each word's label probabilities given its text, by the forward-backward algorithm.
 
-        All texts advance together, the longest first, so that one step is one matrix product.
+        Every word is labelled; in long texts, words more than BLOCK_MARGIN beyond a word's block do not bear on it.
+        """
+        size = np.diff(bounds)
+        if size.max(initial=0) <= BLOCK_WORDS:
+            return self._chains(emitted, bounds)
+        blocks = np.maximum(1, -(-size // BLOCK_WORDS))
+        text = np.repeat(np.arange(len(size)), blocks)
+        own = bounds[text] + BLOCK_WORDS * (np.arange(len(text)) - np.repeat(np.cumsum(blocks) - blocks, blocks))
+        start = np.maximum(own - BLOCK_MARGIN, bounds[text])
+        end = np.minimum(own + BLOCK_WORDS + BLOCK_MARGIN, bounds[text + 1])
+        ends = np.concatenate([[0], np.cumsum(end - start)])
+        word = np.arange(ends[-1]) + np.repeat(start - ends[:-1], end - start)
+        first = np.repeat(own, end - start)
+        inner = (word >= first) & (word < first + BLOCK_WORDS)
+        found = np.empty_like(emitted)
+        found[word[inner]] = self._chains(emitted[word], ends)[inner]
+        return found
+
+    def _chains(self, emitted: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Forward and backward over the chains between ``bounds``.
+
+        All advance together, the longest first, so that one step is one matrix product.
         """
         size = np.diff(bounds)
         order = np.argsort(-size, kind="stable")

@@ -1,3 +1,4 @@
+import itertools
 import math
 import random
 import re
@@ -6,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from gemtrail.llm.crf import BLOCK_WORDS, LanguageField
 from gemtrail.llm.ngram_model import pack, score_texts, unpack
 
 
@@ -38,3 +40,29 @@ def test_nothing_to_count(spark):
     schema = "row bigint, doc_id bigint, text string, fold int"
     assert score_texts(spark.createDataFrame(rows, schema)).first()["score"] == pytest.approx(0, abs=3)
     assert score_texts(spark.createDataFrame([], schema)).count() == 0
+
+
+def _field(labels, stay):
+    k = len(labels)
+    moves = np.log(np.full((k, k), (1 - stay) / (k - 1)) + np.eye(k) * (stay - (1 - stay) / (k - 1)))
+    return LanguageField(list(labels), np.zeros((0, k), np.float32), moves.astype(np.float32))
+
+
+def test_word_labels_match_all_labellings():
+    field, pick = _field("abc", 0.8), np.random.default_rng(3)
+    emitted, bounds = pick.random((9, 3)).astype(np.float32), np.array([0, 5, 5, 6, 9])
+    want = np.zeros((9, 3))
+    for start, end in itertools.pairwise(bounds):
+        for chain in itertools.product(range(3), repeat=end - start):
+            weight = math.prod(emitted[start + i, label] for i, label in enumerate(chain))
+            weight *= math.exp(sum(field.moves[pair] for pair in itertools.pairwise(chain)))
+            for i, label in enumerate(chain):
+                want[start + i, label] += weight
+    assert np.allclose(field.marginals(emitted, bounds), want / want.sum(axis=1, keepdims=True), atol=1e-5)
+
+
+def test_long_texts_in_blocks_match_whole_chains():
+    field, pick = _field("abcd", 0.97), np.random.default_rng(5)
+    bounds = np.cumsum([0, 3, 0, BLOCK_WORDS, BLOCK_WORDS + 1, 5 * BLOCK_WORDS - 7, 10])
+    emitted = pick.random((bounds[-1], 4)).astype(np.float32)
+    assert np.allclose(field.marginals(emitted, bounds), field._chains(emitted, bounds), atol=1e-4)
