@@ -226,6 +226,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     text or one without words is linked with nothing and is kept. Rows without doc_id take part and
     are kept only where no row of their component has an id. Rows that repeat a kept doc_id are all kept. Other columns are ignored.
     """
+    docs = docs.select("doc_id", "text")
     signed = stored(sign_documents(docs), "near_dedup")
     nodes = signed.where("node is not null").groupBy("node")
     nodes = stored(nodes.agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n_shingles"), F.max("signature").alias("signature")), "near_dedup")

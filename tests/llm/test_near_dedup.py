@@ -44,7 +44,7 @@ def documents() -> list[tuple[int, str | None]]:
 
 def test_groups_match_brute_force(spark, monkeypatch):
     rows = documents()
-    docs = spark.createDataFrame([(*row, 1) for row in rows], "doc_id long, text string, node int").drop("node")
+    docs = spark.createDataFrame([(*row, 1) for row in rows], "doc_id long, text string, node int")
     assert sorted(map(tuple, near_duplicate_groups(docs).collect())) == brute_force(rows)
     # the same with groups dealt to several tasks
     monkeypatch.setattr(near_dedup, "BLOCK_SIGNATURES", 5)
