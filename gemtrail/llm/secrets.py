@@ -40,11 +40,17 @@ def base_spans(text: str) -> list[Span]:
 
 
 def token_spans(text: str, base: list[Span]) -> list[Span]:
-    """Strings of 20 or more key characters with small and capital letters and digits, outside ``base``."""
-    found = []
+    """Strings of 20 or more key characters with small and capital letters and digits, outside ``base``.
+
+    Both kinds are read from left to right together, so the work grows with the text alone.
+    """
+    found, at, reach = [], 0, 0  # base spans before ``at`` start before the current string ends, and end by ``reach``
     for m in TOKEN.finditer(text):
+        while at < len(base) and base[at][0] < m.end():
+            reach = max(reach, base[at][2])
+            at += 1
         mixed = re.search("[0-9]", m[0]) and re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0])
-        if mixed and not any(start < m.end() and m.start() < end for start, _, end, _ in base):
+        if mixed and reach <= m.start():
             found.append((m.start(), 3, m.end(), m[0]))
     return found
 

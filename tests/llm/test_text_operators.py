@@ -9,7 +9,7 @@ import tiktoken
 from gemtrail.llm.bpe import SPLIT, Codec, StreamDecoder, read_ranks
 from gemtrail.llm.line_dedup import BLANKS, LineRuns, dedup_lines, document_lines
 from gemtrail.llm.quality import quality_verdicts
-from gemtrail.llm.secrets import scan_secrets
+from gemtrail.llm.secrets import base_spans, scan_secrets, token_spans
 from gemtrail.llm.tokenize import decode_ids, encode_texts, read_rank_file
 
 LETTERS = "ab cd\n\t é中😀'1.  "
@@ -88,6 +88,20 @@ def test_runs_are_compacted_and_know_their_lines(spark):
     assert Counter(row["n_docs"] for row in runs.merged().collect()) == {1: 4, 4: 1}
 
 
+def test_key_like_strings_stay_clear_of_base_spans():
+    pick = random.Random(1)
+    parts = ["password=", "token: ", "AKIA", " ", "\n", "Abc123", "9f" * 17, "x" * 9, "Q7z" * 7, "/", "."]  # made-up credentials
+    found = 0
+    for _ in range(500):
+        text = "".join(pick.choices(parts, k=25))
+        base = base_spans(text)
+        want = [m for m in re.finditer("[A-Za-z0-9+/_-]{20,}", text) if all(re.search(kind, m[0]) for kind in ("[0-9]", "[a-z]", "[A-Z]"))]
+        want = [m.span() for m in want if all(end <= m.start() or start >= m.end() for start, _, end, _ in base)]
+        assert [(start, end) for start, _, end, _ in token_spans(text, base)] == want
+        found += len(want)
+    assert found > 100
+
+
 def test_secrets_are_told_from_copied_examples(spark):
     # made-up credentials
     live, copied = "Zx9Qw7Er5Ty3Ui1Op2As4Df6", "Example0Example1Example2"
