@@ -222,6 +222,21 @@ def test_the_fact_splits_a_common_product_with_many_options(spark, monkeypatch):
     assert got == {7: (4_800, 20), -1: (1_200, 20)}
 
 
+def test_tasks_share_the_fact_by_the_rows_they_make(spark, monkeypatch):
+    for name, value in {"ROWS_PER_TASK": 50, "ROWS_AT_ONCE": 20, "TUPLES_AT_ONCE": 10}.items():
+        monkeypatch.setattr(X, name, value)
+    # 60 equal checkouts of one product but for their option: a few small rows that become 60 x 60 fact rows; the session has 8 cores
+    rows = [{"_id": str(i), "collection": "checkout_success", "product_id": 7,
+             "option": [option(option_label="alloy", value_label=f"v{i}")]} for i in range(60)]
+    checkouts = S.stg_raw(raw_events(spark, rows))
+    names = S.stg_product_name(spark.createDataFrame([("7", "Ring")], "id string, name string"))
+    places = S.stg_location(spark.createDataFrame([], ", ".join(f"{c} string" for c, _ in S.LOCATION_RENAMES)))
+    fact = X.fact_order(checkouts, D.dim_product(checkouts, names), D.dim_location(checkouts, places), D.dim_device(checkouts), D.dim_user(checkouts))
+    per_task = [r["count"] for r in fact.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3_600
+    assert max(per_task) < 300
+
+
 def test_dashboard_sums_equal_the_reports(spark, sf0001):
     from gemtrail.plans import star
 
