@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from gemtrail.operators import dimensions as D
 from gemtrail.operators import facts as X
 from gemtrail.operators import staging as S
 from gemtrail.plans import reports as R
+from gemtrail.plans.publish import publish_star_schema
 
 from .rows import epoch, option, raw_events
 
@@ -237,6 +241,25 @@ def test_tasks_share_the_fact_by_the_rows_they_make(spark, monkeypatch):
     assert max(per_task) < 300
 
 
+def test_many_tasks_deal_a_common_products_options_to_its_slices(spark, monkeypatch):
+    monkeypatch.setattr(X, "SLICES_AT_ONCE", 5)
+    packed = spark.createDataFrame([(7, 0, 998), (7, 1, 998), (8, 0, 1)], "product_key bigint, part bigint, slices bigint").coalesce(1)
+    dealt = X._deal_to_slices(packed, 20).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.product_key, r.part, r.slice) for r in dealt) == sorted(
+        [(7, part, n) for part in (0, 1) for n in range(998)] + [(8, 0, 0)])
+    assert max(Counter(r.task for r in dealt).values()) < 300
+
+
+def test_the_stored_fact_needs_little_memory_to_write(spark, scratch):
+    raw, names, locations = scenario(spark)
+    publish_star_schema(spark, raw, locations, names, scratch)
+    files = [pq.ParquetFile(f).metadata for f in Path(scratch, "fact_order").rglob("*.parquet")]
+    keys = [m.row_group(g).column(0) for m in files for g in range(m.num_row_groups)]
+    assert keys and {k.path_in_schema for k in keys} == {"order_line_key"}
+    # a dictionary of random keys would hold every key and save nothing
+    assert not any(k.has_dictionary_page for k in keys)
+
+
 def test_dashboard_sums_equal_the_reports(spark, sf0001):
     from gemtrail.plans import star
 
