@@ -113,6 +113,26 @@ def test_append_stream_replaces_reuploaded_objects(spark, scratch):
     assert got == [("exports/d/a.ndjson", 2, 1, 3)]
 
 
+def test_append_goes_through_a_batch_of_notices_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def noted(row):
+        seen.add(1)
+        return row
+
+    rows = [(i, "b", f"exports/d/{i}.ndjson", 1) for i in range(5)]
+    batch = spark.createDataFrame(
+        spark.sparkContext.parallelize(rows, 2).map(noted), "seq bigint, bucket string, object_name string, generation bigint"
+    )
+    lines = spark.createDataFrame(
+        [(*r[1:], 1, json.dumps({"_id": str(r[0])})) for r in rows],
+        "bucket string, object_name string, generation bigint, line_number bigint, line string",
+    )
+    file_loads.append_events_batch(lines, f"{scratch}/work", budget=0)(batch, 0)
+    assert spark.read.parquet(f"{scratch}/work/events").count() == len(rows)
+    assert seen.value == len(rows)
+
+
 def test_auto_load_takes_empty_objects_and_line_breaks(spark, scratch):
     t = datetime.datetime(2021, 1, 1)
     lines = spark.createDataFrame([
