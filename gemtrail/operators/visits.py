visitor_sessions: count a visit's products where its events are summed

Symptom: The job shuffled seven times the size of the events table.
Evidence: The plan read the events three times and removed copies three times: for the visits, for the products seen, and again to tell which visit a product belongs to. 13 exchanges in all.
Fix: The products of a device's half hour are gathered with its other sums and go along to the visit, which counts them once. No join is left.
Effect: at 1 GB of input CPU 590 -> 424 s, shuffle 3.93 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.20 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 2008 -> 1309 s, shuffle 24.14 -> 10.17 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 1.20 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 579 -> 373 s, shuffle 3.99 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.20 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -26,17 +26,19 @@ def on_device(events: DataFrame) -> DataFrame:
     return events.where(F.col("device_id").isNotNull() & F.col("seconds").isNotNull())
 
 
-def visit_slots(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+def visit_slots(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS, *sums: Column) -> DataFrame:
     """(device_id, slot, visit, ...): the visit that each device's stretch of ``gap_seconds`` belongs to.
 
     Events in one stretch are never further apart than the gap, so they share
     a visit and are summed first; a device then has one row per stretch,
     however many events it sent.  Visits are numbered from 0 per device.
+    ``sums`` are further aggregates of a stretch's events.
     """
     slots = on_device(events).groupBy("device_id", F.floor(F.col("seconds") / gap_seconds).alias("slot")).agg(
         F.min("seconds").alias("started"), F.max("seconds").alias("ended"), F.count(F.lit(1)).alias("events"),
         F.min_by("current_url", F.struct("seconds", "_id")).alias("landing_url"),
         F.max(F.coalesce(F.col("collection") == CHECKOUT, F.lit(False))).alias("converted"),
+        *sums,
     )
     in_time = Window.partitionBy("device_id").orderBy("slot")
     begins = F.col("started") - F.lag("ended").over(in_time) > gap_seconds
@@ -51,21 +53,15 @@ def visitor_sessions(raw: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> Da
     Events without a device or a readable time belong to no visit.
     """
     events = unique_events(raw, "device_id", "product_id", "current_url", "collection")
-    slots = visit_slots(events, gap_seconds)
-    seen = on_device(events).where(F.col("product_id").isNotNull()).select(
-        "device_id", F.floor(F.col("seconds") / gap_seconds).alias("slot"), "product_id"
-    ).distinct()
-    products = seen.join(slots.select("device_id", "slot", "visit"), ["device_id", "slot"]).groupBy(
-        "device_id", "visit"
-    ).agg(F.count_distinct("product_id").alias("products"))
-    visits = slots.groupBy("device_id", "visit").agg(
-        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("events").alias("events"),
+    slots = visit_slots(events, gap_seconds, F.collect_set("product_id").alias("seen"))
+    # one row per product seen in a stretch; the first stands for the stretch's events, which are counted already
+    products = slots.select("*", F.posexplode_outer("seen").alias("nth", "product_id"))
+    first = F.coalesce(F.col("nth") == 0, F.lit(True))
+    return products.groupBy("device_id", "visit").agg(
+        F.timestamp_seconds(F.min("started")).alias("started_at"), F.timestamp_seconds(F.max("ended")).alias("ended_at"),
+        F.sum(F.when(first, F.col("events"))).alias("events"), F.count_distinct("product_id").alias("products"),
         F.min_by("landing_url", "slot").alias("landing_url"), F.max("converted").alias("converted"),
-    )
-    return visits.join(products, ["device_id", "visit"], "left").select(
-        "device_id", F.timestamp_seconds("started").alias("started_at"), F.timestamp_seconds("ended").alias("ended_at"),
-        "events", F.coalesce("products", F.lit(0).cast("long")).alias("products"), "landing_url", "converted",
-    )
+    ).drop("visit")
 
 
 def search_text(key_search: Column) -> Column:

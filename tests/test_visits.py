@@ -69,6 +69,19 @@ def test_a_pause_of_exactly_the_gap_does_not_end_a_visit(spark):
     assert sorted(r.events for r in visitor_sessions(raw_events(spark, rows)).collect()) == [1, 3]
 
 
+def test_products_of_a_visit_count_once_over_its_half_hours(spark):
+    seen = [(0, 1), (0, 1), (1790, 2), (1900, 1), (3500, None), (3700, 3), (9000, 1), (9001, None), (20000, None)]
+    rows = [{"_id": str(i), "device_id": "d", "time_stamp": epoch(t), "product_id": p} for i, (t, p) in enumerate(seen)]
+    got = visitor_sessions(raw_events(spark, rows)).orderBy("started_at").collect()
+    assert [(r.events, r.products) for r in got] == [(6, 3), (2, 1), (1, 0)]
+
+
+def test_visits_read_and_shuffle_the_events_once(spark):
+    plan = visitor_sessions(raw_events(spark, made_up_events()))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan ") == 1
+    assert plan.count("Exchange ") == 3  # by event, by half hour of a device, and by device
+
+
 def test_events_follow_the_latest_search_on_their_device(spark):
     rows = made_up_events(2)
     events = distinct(rows)
